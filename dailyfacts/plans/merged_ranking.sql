@@ -1,0 +1,21 @@
+-- One ranking per day from the overlapping slices: fill each null attribute
+-- from the smallest non-null value of the same day and movie, collapse rows
+-- equal in day, movie, audience and attributes, then rank each day by
+-- audience with truncated average ties (a = 1 + larger, b = greater or equal).
+WITH filled AS (
+  SELECT DISTINCT dt, movieCd, audiCnt,
+         coalesce(multiMovieYn, min(multiMovieYn) OVER m) AS multiMovieYn,
+         coalesce(repNationCd, min(repNationCd) OVER m) AS repNationCd
+  FROM boxoffice_slices
+  WINDOW m AS (PARTITION BY dt, movieCd)
+), ranked AS (
+  SELECT *,
+         CASE WHEN audiCnt IS NOT NULL THEN
+           (rank() OVER d + count(audiCnt) OVER d) // 2
+         END AS rnk
+  FROM filled
+  WINDOW d AS (PARTITION BY dt ORDER BY audiCnt DESC NULLS LAST)
+)
+SELECT dt, movieCd, audiCnt, multiMovieYn, repNationCd,
+       CAST(rnk AS BIGINT) AS rnum, CAST(rnk AS BIGINT) AS rank
+FROM ranked
