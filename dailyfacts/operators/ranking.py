@@ -44,6 +44,13 @@ def _cut_points(values: DataFrame, by: Sequence[str], measure: str, n_cuts: int,
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` treating null keys as equal, keeping the left side's key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _bucketed(values: DataFrame, cuts: DataFrame, by: Sequence[str], measure: str, bits: int) -> DataFrame:
     """Bucket of each value among ``2 ** bits - 1`` cuts sorted largest first.
 
@@ -62,7 +69,7 @@ def _bucketed(values: DataFrame, cuts: DataFrame, by: Sequence[str], measure: st
         F.lit(0),
         lambda pos, step: F.when(F.try_element_at(cut, pos + step) > value, pos + step).otherwise(pos),
     )
-    joined = values.join(cuts, on=list(by), how="left").withColumn("_pos", search)
+    joined = _join_null_safe(values, cuts, list(by), "left").withColumn("_pos", search)
     on_cut = (F.col("_pos") < n_cuts) & (F.try_element_at("_cuts", F.col("_pos") + 1) == F.col(measure))
     return joined.withColumn("_bucket", F.col("_pos") * 2 + on_cut.cast("int")).drop("_cuts", "_pos")
 
@@ -120,7 +127,7 @@ def rank_within(
         (F.row_number().over(inside) - 1).alias("_in_d"),
     )
 
-    positioned = within.join(offsets, on=[*by, "_bucket"], how="inner")
+    positioned = _join_null_safe(within, offsets, [*by, "_bucket"], "inner")
     a = F.lit(1) + F.col("_off_n") + F.col("_in_n")
     exprs = {
         "average": F.floor((a * 2 - 1 + F.col("_n")) / 2).cast("long"),

@@ -147,6 +147,34 @@ def publish_enriched(spark: SparkSession, layout: Layout, merged: DataFrame, dim
     return list(days)
 
 
+def changed_movies(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Movies whose dimension row differs between two versions (new movies included)."""
+    if before is None:
+        return after.select("movieCd")
+    same = [after[c].eqNullSafe(before[c]) for c in schemas.DIMENSION.fieldNames()]
+    return after.join(before, same, "left_anti").select("movieCd")
+
+
+def days_to_reenrich(merged: DataFrame, changed: DataFrame, first_day: str) -> list[str]:
+    """Days from ``first_day`` on with a row lacking an attribute for a movie whose dimension row changed.
+
+    Only those rows can fill differently after the change, so only those
+    days need enriching again.
+    """
+    lacking = merged.where((F.col("dt") >= F.lit(first_day)) & (F.col("multiMovieYn").isNull() | F.col("repNationCd").isNull()))
+    return _days_of(lacking.join(changed, "movieCd", "left_semi"))
+
+
+def refresh_days(spark: SparkSession, layout: Layout, prior: DataFrame | None, days: Sequence[str]) -> list[str]:
+    """Fold re-merged ``days`` into the dimension, then enrich them and every later day the change can reach."""
+    days = sorted(set(days))
+    before = current_dimension(spark, layout, prior)
+    after = update_dimension(spark, layout, read_merged(spark, layout, days), prior)
+    reach = days_to_reenrich(read_merged(spark, layout), changed_movies(before, after), days[0])
+    redo = sorted(set(days) | set(reach))
+    return publish_enriched(spark, layout, read_merged(spark, layout, redo), after, redo)
+
+
 def ready_to_enrich(spark: SparkSession, layout: Layout) -> list[str]:
     """Days whose merged output is complete and whose enriched output is missing or older."""
     ledger = storage.Ledger(spark, layout.ledger).read().where(F.col("status") == "done")
@@ -283,8 +311,9 @@ def backfill_with_late_days(spark: SparkSession, slices: DataFrame, prior: DataF
     """Process on-time landings, then add the late ones, redoing exactly the days they affect.
 
     Pass two merges again only the days that have late rows; the dimension
-    takes the re-merged days; every enriched day from the earliest affected
-    day onward is redone, since a value learned on that day can fill later days.
+    takes the re-merged days; those days are enriched again, and so is every
+    later day holding a gap for a movie whose dimension row changed, since a
+    value learned on an earlier day can fill it. No other day is rewritten.
     """
     late = is_late()
     on_time = slices.where(~late)
@@ -295,11 +324,7 @@ def backfill_with_late_days(spark: SparkSession, slices: DataFrame, prior: DataF
     affected = _days_of(slices.where(late))
     if affected:
         merge_days(spark, slices, layout, affected)
-        all_days = _days_of(read_merged(spark, layout).select("dt"))
-        redo = [d for d in all_days if d >= affected[0]]
-        merged = read_merged(spark, layout, affected)
-        dim = update_dimension(spark, layout, merged, prior)
-        publish_enriched(spark, layout, read_merged(spark, layout, redo), dim, redo)
+        refresh_days(spark, layout, prior, affected)
     return read_enriched(spark, layout)
 
 

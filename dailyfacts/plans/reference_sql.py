@@ -243,7 +243,7 @@ FROM per_request GROUP BY dt, slice"""
 
 REFETCH_LIST = "WITH" + _ATTEMPTS + """
 SELECT dt, slice, page, count(*) AS attempts,
-       arg_max(status, (requested_at, fetch_id)) AS last_status,
+       max(struct_pack(r := requested_at, f := fetch_id, s := status)).s AS last_status,
        max(requested_at) AS last_requested_at
 FROM attempts
 GROUP BY dt, slice, page

@@ -6,7 +6,8 @@ An attempt is valid when its status is 200 and its body is JSON whose
 attempt with the latest ``requested_at`` counts (ties: the larger
 ``fetch_id``); its records become one raw row each.
 
-Parsing is ``from_json`` with an explicit schema, so it runs in the JVM; the
+Bodies are parsed strictly (``try_parse_json``: a body cut off anywhere is
+malformed) and records are read with an explicit type, all in the JVM; the
 choice of attempt is a ``max_by`` aggregate, pre-aggregated map-side.
 """
 
@@ -14,29 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dailyfacts.schemas import ATTRIBUTES
 
 RECORD_FIELDS = ("movieCd", "audiCnt", "rnum", "rank", "rankInten", "salesShare")
 INTEGER_FIELDS = ("audiCnt", "rnum", "rank", "rankInten")
 
-BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "result",
-            T.StructType(
-                [
-                    T.StructField(
-                        "rows",
-                        T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])),
-                    )
-                ]
-            ),
-        ),
-        T.StructField("error", T.StringType()),
-    ]
-)
+RECORDS_TYPE = "array<struct<" + ", ".join(f"{f}: string" for f in RECORD_FIELDS) + ">>"
 
 
 def slice_of(params: Column) -> Column:
@@ -47,21 +32,22 @@ def slice_of(params: Column) -> Column:
 
 def validate_attempts(responses: DataFrame) -> DataFrame:
     """Add ``slice``, the parsed ``records`` array, ``valid`` and, for invalid attempts, a ``reason``."""
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    out = responses.withColumn("slice", slice_of(F.col("params"))).withColumn("_parsed", parsed)
-    records = F.when(F.col("status") == 200, F.col("_parsed.result.rows"))
+    doc = F.try_parse_json(F.when(F.col("status") == 200, F.col("body")))
+    out = responses.withColumn("slice", slice_of(F.col("params"))).withColumn("_doc", doc)
+    rows_array = F.try_variant_get(F.col("_doc"), "$.result.rows", "array<variant>")
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
         .when(F.col("body").isNull(), F.lit("empty_body"))
-        .when(F.col("_parsed").isNull(), F.lit("malformed_json"))
-        .when(F.col("_parsed.result.rows").isNull(), F.lit("no_rows_array"))
+        .when(F.col("_doc").isNull(), F.lit("malformed_json"))
+        .when(rows_array.isNull(), F.lit("no_rows_array"))
     )
+    records = F.when(reason.isNull(), F.try_variant_get(F.col("_doc"), "$.result.rows", RECORDS_TYPE))
     return (
-        out.withColumn("records", records)
-        .withColumn("reason", reason)
+        out.withColumn("reason", reason)
+        .withColumn("records", records)
         .withColumn("valid", F.col("reason").isNull())
-        .drop("_parsed")
+        .drop("_doc")
     )
 
 

@@ -238,10 +238,15 @@ def write_slice_landing(slices: DataFrame, base: str, tags: Sequence[str] = ("mu
     return base
 
 
+def _unescape(text):
+    """Undo one layer of percent-escaping; ``+`` stays a plus sign."""
+    return F.url_decode(F.regexp_replace(text, r"\+", "%2B"))
+
+
 def _path_value(path, key: str):
-    raw = F.regexp_extract(path, f"/{key}=([^/]*)/", 1)
-    decoded = F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
-    return F.when((raw == "") | (raw == DEFAULT_PARTITION), F.lit(None).cast("string")).otherwise(decoded)
+    """A partition value from a file's path: the path is a URI, and the value inside it is Hive-escaped."""
+    hive = F.regexp_extract(_unescape(path), f"/{key}=([^/]*)/", 1)
+    return F.when((hive == "") | (hive == DEFAULT_PARTITION), F.lit(None).cast("string")).otherwise(_unescape(hive))
 
 
 def read_mixed_layout(spark: SparkSession, base: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
