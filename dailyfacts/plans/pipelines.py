@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +79,8 @@ ATTEMPT_COLUMNS = ["fetch_id", "dt", "params", "slice", "page", "requested_at",
 def ingest_days(spark: SparkSession, responses: DataFrame, layout: Layout, days: Iterable[str] | None = None) -> list[str]:
     """Validate every attempt of the fetch log and land the raw rows of the named days (all days if none).
 
-    The parsed attempts are written once (partitioned by day); the quarantine
-    of invalid attempts and the raw rows are both read from that copy.
+    The parsed attempts are persisted for the run, so the quarantine of
+    invalid attempts and the raw rows come from one parse of each response.
     """
     ledger = storage.Ledger(spark, layout.ledger)
     if days is not None:
@@ -88,12 +89,13 @@ def ingest_days(spark: SparkSession, responses: DataFrame, layout: Layout, days:
     else:
         days = _days_of(responses)
     ledger.start("raw", days)
-    validated = resp.validate_attempts(responses).select(*ATTEMPT_COLUMNS)
-    storage.replace_partitions(spark, validated, layout.attempts, ["dt"], days)
-    attempts = storage.read_days(spark, layout.attempts, validated.schema, days)
-    storage.replace_partitions(spark, resp.quarantine(attempts), layout.quarantine, ["dt"], days)
-    raw = resp.parse_records(resp.chosen_attempts(attempts))
-    ledger.done("raw", storage.replace_partitions(spark, raw, layout.raw, ["dt"], days))
+    attempts = resp.validate_attempts(responses).select(*ATTEMPT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        storage.replace_partitions(spark, resp.quarantine(attempts), layout.quarantine, ["dt"], days)
+        raw = resp.parse_records(resp.chosen_attempts(attempts))
+        ledger.done("raw", storage.replace_partitions(spark, raw, layout.raw, ["dt"], days))
+    finally:
+        attempts.unpersist()
     return days
 
 

@@ -160,8 +160,7 @@ def read_csv_lines(spark: SparkSession, root: str, paths: Sequence[str] | None =
     """
     reader = spark.read.option("wholetext", "true")
     df = reader.text(list(paths) if paths else root)
-    prefix = storage.qualified(spark, root) + "/"
-    rel = F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")
+    rel = storage.relative_path(spark, F.col("_metadata.file_path"), root)
     return lines_of_text(df.select(rel.alias("file_path"), F.col("value")))
 
 

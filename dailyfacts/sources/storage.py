@@ -20,7 +20,6 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +71,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
+def relative_path(spark: SparkSession, path, root: str):
+    """A file's path (a URI column such as ``_metadata.file_path``) relative to the folder ``root``."""
+    fs, p = _fs(spark, root)
+    plain = fs.makeQualified(p).toUri().getPath().rstrip("/")
+    return F.regexp_extract(_unescape(path), "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?\\Q" + plain + "\\E/(.*)$", 2)
+
+
 # -- partitioned datasets --------------------------------------------------
 
 def write_partitioned(df: DataFrame, base: str, partitions: Sequence[str] = ("dt",), mode: str = "append") -> str:
@@ -103,16 +109,14 @@ def _escape(value: str | None) -> str:
     return "".join(out)
 
 
-def _leaf_keys(spark: SparkSession, base: str, day_dirs: set[str]) -> dict[str, set[str]]:
-    """Per day directory of ``day_dirs``, the leaf directories under it that hold data files."""
-    root = qualified(spark, base) + "/"
-    leaves: dict[str, set[str]] = {}
-    for f in data_files(spark, base):
-        rel = f[len(root):]
-        day_dir = rel.split("/", 1)[0]
-        if day_dir in day_dirs:
-            leaves.setdefault(day_dir, set()).add(rel.rsplit("/", 1)[0])
-    return leaves
+def _day_files(spark: SparkSession, base: str, day_dirs: dict[str, str]) -> set[str]:
+    """Data files under the named day directories only (other days are not listed)."""
+    present = set(list_dirs(spark, base))
+    files: set[str] = set()
+    for name in day_dirs.values():
+        if name in present:
+            files.update(data_files(spark, f"{base.rstrip('/')}/{name}"))
+    return files
 
 
 def replace_partitions(
@@ -126,13 +130,13 @@ def replace_partitions(
 ) -> dict[str, int]:
     """Replace every partition of the named ``days`` with the rows of ``df``.
 
-    The rows are persisted once and their partition keys counted. Days whose
-    existing leaf partitions all receive new rows are written together in one
-    dynamic-overwrite job, which replaces exactly those leaves. A day that
-    would keep a stale leaf (it became empty, or rows moved to other
-    attribute values) is overwritten as a whole directory instead, a few days
-    at a time. Days not named are not touched. Returns the number of rows
-    written per named day.
+    One dynamic-overwrite job writes all named days; it replaces exactly the
+    leaf partitions that receive rows. A named day that still holds a file
+    from before afterwards (it became empty, or rows moved to other
+    attribute values) is then overwritten as a whole directory from its own
+    rows, a few days at a time; filtering ``df`` by the day lets the scan
+    below it prune to that day. Days not named are not touched. Returns the
+    rows now stored per named day, counted from the written files' footers.
     """
     days = sorted(set(days))
     partitions = list(partitions)
@@ -141,39 +145,34 @@ def replace_partitions(
     if partitions[0] != day_col:
         raise ValueError(f"the first partition column must be the day column {day_col!r}")
     day_dir = {d: f"{day_col}={_escape(d)}" for d in days}
-    existing = _leaf_keys(spark, base, set(day_dir.values()))
-
-    rows = df.where(F.col(day_col).isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        leaf_counts = rows.groupBy(*partitions).count().collect()
-        counts: dict[str, int] = {d: 0 for d in days}
-        new_leaves: dict[str, set[str]] = {}
-        for r in leaf_counts:
-            values = [r[c] for c in partitions]
-            counts[values[0]] += r["count"]
-            rel = partition_path("", list(zip(partitions, values))).lstrip("/")
-            new_leaves.setdefault(day_dir[values[0]], set()).add(rel)
-        whole = [d for d in days if existing.get(day_dir[d], set()) - new_leaves.get(day_dir[d], set())]
-        together = [d for d in days if d not in set(whole)]
-        if together:
-            (
-                rows.where(F.col(day_col).isin(together))
-                .repartition(*partitions)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*partitions)
-                .parquet(base)
-            )
-        if whole:
-            def rewrite_day(d: str) -> None:
-                day_rows = rows.where(F.col(day_col) == d).drop(day_col)
-                writer = day_rows.repartition(*partitions[1:]) if len(partitions) > 1 else day_rows.coalesce(1)
-                writer.write.mode("overwrite").partitionBy(*partitions[1:]).parquet(f"{base.rstrip('/')}/{day_dir[d]}")
-
-            with ThreadPoolExecutor(max_workers=max_parallel_days) as pool:
-                list(pool.map(rewrite_day, whole))
-    finally:
-        rows.unpersist()
+    before = _day_files(spark, base, day_dir)
+
+    (
+        df.where(F.col(day_col).isin(days))
+        .repartition(*partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(base)
+    )
+
+    kept = before & _day_files(spark, base, day_dir)
+    root = qualified(spark, base) + "/"
+    by_dir = {v: k for k, v in day_dir.items()}
+    stale_days = sorted({by_dir[f[len(root):].split("/", 1)[0]] for f in kept})
+    if stale_days:
+        def rewrite_day(d: str) -> None:
+            day_rows = df.where(F.col(day_col) == d).drop(day_col)
+            writer = day_rows.repartition(*partitions[1:]) if len(partitions) > 1 else day_rows.coalesce(1)
+            writer.write.mode("overwrite").partitionBy(*partitions[1:]).parquet(f"{base.rstrip('/')}/{day_dir[d]}")
+
+        with ThreadPoolExecutor(max_workers=max_parallel_days) as pool:
+            list(pool.map(rewrite_day, stale_days))
+
+    schema = T.StructType([T.StructField(day_col, T.StringType())] + [f for f in df.schema.fields if f.name not in partitions][:1])
+    stored = read_days(spark, base, schema, days, day_col).groupBy(day_col).count().collect()
+    counts = {d: 0 for d in days}
+    counts.update({r[0]: r[1] for r in stored})
     return counts
 
 

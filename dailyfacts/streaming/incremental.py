@@ -167,12 +167,11 @@ def stream_hourly_csv(
     checkpoint remembers the files already read, so a file seen again after
     a restart adds nothing.
     """
-    prefix = storage.qualified(spark, root) + "/"
     files = (
         spark.readStream.option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .text(f"{root.rstrip('/')}/{pattern}")
-        .select(F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})").alias("file_path"), "value")
+        .select(storage.relative_path(spark, F.col("_metadata.file_path"), root).alias("file_path"), "value")
     )
     classified = hourly.classify_headed(hourly.headed_lines_of_files(files))
     rows = hourly.with_hour_partitions(hourly.typed_rows(classified))
