@@ -158,8 +158,8 @@ def read_csv_lines(spark: SparkSession, root: str, paths: Sequence[str] | None =
     files are small, one per source and hour. A final newline ends the last
     line rather than starting an empty one.
     """
-    reader = spark.read.option("wholetext", "true")
-    df = reader.text(list(paths) if paths else root)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    df = reader.text(list(paths) if paths else root, wholetext=True)
     rel = storage.relative_path(spark, F.col("_metadata.file_path"), root)
     return lines_of_text(df.select(rel.alias("file_path"), F.col("value")))
 

@@ -168,9 +168,8 @@ def stream_hourly_csv(
     a restart adds nothing.
     """
     files = (
-        spark.readStream.option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .text(f"{root.rstrip('/')}/{pattern}")
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
         .select(storage.relative_path(spark, F.col("_metadata.file_path"), root).alias("file_path"), "value")
     )
     classified = hourly.classify_headed(hourly.headed_lines_of_files(files))
