@@ -142,7 +142,7 @@ def with_hour_partitions(rows: DataFrame, path_col: str = "file_path") -> DataFr
 def write_hourly(spark: SparkSession, rows: DataFrame, base: str) -> str:
     """Write rows under zero-padded local ``year/month/day/hour`` partitions; a rewritten hour replaces only that hour."""
     (
-        rows.repartition(*HOUR_PARTS)
+        rows.hint("rebalance", *HOUR_PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*HOUR_PARTS)

@@ -83,11 +83,13 @@ def relative_path(spark: SparkSession, path, root: str):
 def write_partitioned(df: DataFrame, base: str, partitions: Sequence[str] = ("dt",), mode: str = "append") -> str:
     """Write ``df`` as Parquet partitioned by ``partitions`` (by ``dt`` if none); returns ``base``.
 
-    Rows are shuffled by the partition columns first so each output partition
-    is written by few tasks, which keeps the file count per directory low.
+    Rows are rebalanced on the partition columns first, so each output
+    partition is written by few tasks (few files per directory) while
+    adaptive execution splits a partition that is too large, such as a hot
+    day, over several tasks.
     """
     partitions = list(partitions) or ["dt"]
-    df.repartition(*partitions).write.mode(mode).partitionBy(*partitions).parquet(base)
+    df.hint("rebalance", *partitions).write.mode(mode).partitionBy(*partitions).parquet(base)
     return base
 
 
@@ -149,7 +151,7 @@ def replace_partitions(
 
     (
         df.where(F.col(day_col).isin(days))
-        .repartition(*partitions)
+        .hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
@@ -163,7 +165,7 @@ def replace_partitions(
     if stale_days:
         def rewrite_day(d: str) -> None:
             day_rows = df.where(F.col(day_col) == d).drop(day_col)
-            writer = day_rows.repartition(*partitions[1:]) if len(partitions) > 1 else day_rows.coalesce(1)
+            writer = day_rows.hint("rebalance", *partitions[1:]) if len(partitions) > 1 else day_rows.hint("rebalance")
             writer.write.mode("overwrite").partitionBy(*partitions[1:]).parquet(f"{base.rstrip('/')}/{day_dir[d]}")
 
         with ThreadPoolExecutor(max_workers=max_parallel_days) as pool:

@@ -48,7 +48,7 @@ def _log_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id: int)
     """Keep a batch's rows under ``dt=D/batch=N``; a replayed batch overwrites its own partitions."""
     rows = batch.withColumn("batch", F.lit(batch_id).cast("long"))
     (
-        rows.repartition("dt")
+        rows.hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt", "batch")
