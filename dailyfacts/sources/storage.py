@@ -93,11 +93,6 @@ def write_partitioned(df: DataFrame, base: str, partitions: Sequence[str] = ("dt
     return base
 
 
-def partition_path(base: str, values: Sequence[tuple[str, str | None]]) -> str:
-    parts = [f"{k}={_escape(v)}" for k, v in values]
-    return "/".join([base.rstrip("/")] + parts)
-
-
 def _escape(value: str | None) -> str:
     """A partition value as Spark writes it in a path: escaped, with null and empty as the default partition."""
     if value is None or value == "":
