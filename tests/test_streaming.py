@@ -33,3 +33,42 @@ def test_stream_refresh_equals_batch(spark, scratch):
     pipelines.merge_days(spark, raw_frame(spark, RAW), batch, days)
     pipelines.refresh_and_enrich(spark, batch, None, days)
     assert merged_rows(pipelines.read_enriched(spark, layout)) == merged_rows(pipelines.read_enriched(spark, batch))
+
+
+def test_stream_ingest_ignores_an_older_attempt_arriving_late(spark, scratch):
+    import datetime as dt
+    import json
+
+    from dailyfacts.schemas import RESPONSES
+    from dailyfacts.sources import responses
+
+    def body(movie):
+        return json.dumps({"result": {"rows": [{"movieCd": movie, "audiCnt": "5"}]}})
+
+    t0 = dt.datetime(2024, 1, 2, 10, 10)
+    newer = [(2, "20240101", {}, 1, t0 + dt.timedelta(hours=1), 200, body("new"))]
+    older = [(1, "20240101", {}, 1, t0, 200, body("old")), (3, "20240102", {}, 1, t0, 500, None)]
+    source, layout, checkpoint = f"{scratch}/source", Layout(f"{scratch}/out"), f"{scratch}/checkpoint"
+    spark.createDataFrame(newer, RESPONSES).coalesce(1).write.mode("append").parquet(source)
+    incremental.stream_ingest(spark, source, layout, checkpoint)
+    spark.createDataFrame(older, RESPONSES).coalesce(1).write.mode("append").parquet(source)
+    incremental.stream_ingest(spark, source, layout, checkpoint)
+    from dailyfacts.sources import storage
+
+    raw = storage.read_dataset(spark, layout.raw, schemas.RAW).collect()
+    assert [(r.fetch_id, r.movieCd) for r in raw] == [(2, "new")]
+    batch = responses.raw_rows(spark.createDataFrame(newer + older, RESPONSES)).collect()
+    assert [(r.fetch_id, r.movieCd) for r in batch] == [(2, "new")]
+
+
+def test_stream_dimension_replay_changes_nothing(spark, scratch):
+    from dailyfacts.operators.dimension import build_dimension
+    from dailyfacts.sources import storage
+
+    merged = merge_slices(raw_frame(spark, RAW))
+    source, layout, checkpoint = f"{scratch}/source", Layout(f"{scratch}/out"), f"{scratch}/checkpoint"
+    for day in ["20240103", "20240101", "20240102", "20240101"]:
+        merged.where(f"dt = '{day}'").coalesce(1).write.mode("append").parquet(source)
+    incremental.stream_dimension(spark, source, layout, checkpoint, None)
+    got = sorted(tuple(r) for r in storage.read_snapshot(spark, layout.dimension, schemas.DIMENSION).collect())
+    assert got == sorted(tuple(r) for r in build_dimension(merged).collect())
