@@ -79,7 +79,7 @@ def rank_change_daily(merged: DataFrame) -> DataFrame:
     )
 
 
-def fill_coverage_by_day(merged: DataFrame, enriched_pairs: DataFrame) -> DataFrame:
+def fill_coverage_by_day(enriched_pairs: DataFrame) -> DataFrame:
     """Per day, rows still lacking each attribute before and after enrichment.
 
     ``enriched_pairs`` holds each merged row's attributes before (``multiMovieYn``,

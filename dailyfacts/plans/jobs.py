@@ -21,9 +21,6 @@ from dailyfacts.plans import pipelines
 from dailyfacts.plans.pipelines import Layout
 from dailyfacts.sources import hourly, responses, storage
 
-MERGED_KEY = ["dt", "movieCd", "audiCnt", "multiMovieYn", "repNationCd"]
-
-
 def _slices(spark: SparkSession, root: str) -> DataFrame:
     return tables.load(spark, root, "boxoffice_slices")
 
@@ -214,7 +211,7 @@ def fill_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
     merged = _staged_merged(spark, root, layout)
     dim = dim_ops.upsert_dimension(_meta(spark, root), merged)
     enriched = dim_ops.enrich_as_of(merged, dim, filled_prefix="e_")
-    return reports.fill_coverage_by_day(merged, enriched)
+    return reports.fill_coverage_by_day(enriched)
 
 
 def attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
