@@ -106,13 +106,18 @@ def _escape(value: str | None) -> str:
     return "".join(out)
 
 
-def _day_files(spark: SparkSession, base: str, day_dirs: dict[str, str]) -> set[str]:
-    """Data files under the named day directories only (other days are not listed)."""
+def _day_files(spark: SparkSession, base: str, day_dirs: dict[str, str], parallel: int = 16) -> set[str]:
+    """Data files under the named day directories only (other days are not listed).
+
+    Day directories are listed a few at a time, since on an object store each
+    listing is a round trip.
+    """
     present = set(list_dirs(spark, base))
+    targets = [f"{base.rstrip('/')}/{name}" for name in day_dirs.values() if name in present]
     files: set[str] = set()
-    for name in day_dirs.values():
-        if name in present:
-            files.update(data_files(spark, f"{base.rstrip('/')}/{name}"))
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for found in pool.map(lambda path: data_files(spark, path), targets):
+            files.update(found)
     return files
 
 
