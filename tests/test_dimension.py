@@ -60,3 +60,25 @@ def test_prior_values_and_undated_prior(spark):
     assert (out["009"].repNationCd, out["009"].repNationCd_since) == ("F", None)
     assert (out["003"].repNationCd, out["003"].repNationCd_since) == ("F", "20240102")
     assert len(out) == 6
+
+
+def test_change_history_gives_every_days_version(spark):
+    from dailyfacts.plans.pipelines import dimension_history, dimension_version
+
+    merged = merge_slices(raw_frame(spark))
+    prior = spark.createDataFrame([("009", "N", "20230101", None, None), ("003", None, None, "K", "20231231")], DIMENSION)
+    history = dimension_history(prior, merged)
+    for day in ["20240101", "20240102", "20240103"]:
+        expected = dim.upsert_dimension(prior, merged.where(F.col("dt") <= day))
+        assert rows(dimension_version(history, prior, day)) == rows(expected)
+
+
+def test_slice_columns_and_attribute_selection(spark):
+    from dailyfacts.operators.reconcile import drop_slice_columns, select_attributes, tag_from_params
+
+    raw = raw_frame(spark)
+    assert drop_slice_columns(raw).columns == ["dt", "movieCd", "audiCnt", "multiMovieYn", "repNationCd", "landed_at"]
+    assert select_attributes(raw, day="dt").columns == ["movieCd", "dt", "multiMovieYn", "repNationCd"]
+    reqs = spark.createDataFrame([({"repNationCd": "K"},), ({},)], "params map<string,string>")
+    tagged = sorted(((r.multiMovieYn, r.repNationCd) for r in tag_from_params(reqs).collect()), key=str)
+    assert tagged == sorted([(None, None), (None, "K")], key=str)
