@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
@@ -260,7 +261,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         book = CodeBook(_encoder(pieces))
         for batch in ta.portions(batches, "text"):
             texts = batch["text"].fill_null("")
-            plain = pa.compute.replace_substring(texts, SPACE, " ")
+            plain = pc.replace_substring(texts, SPACE, " ")
             ids, first = book.ids(_units(plain, pieces))
             back = decode_ids(ids, first, pieces)
             same = pa.array([a == b for a, b in zip(back, texts.to_pylist())], pa.bool_())
