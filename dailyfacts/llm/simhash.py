@@ -29,8 +29,9 @@ from dailyfacts.tables import load
 SHINGLE = 4
 MAX_BITS = 4
 SEED = 42
-#: Fingerprints at one place whose pairs are still compared one by one.
-PAIRED = 32
+#: Fingerprints at one place whose pairs are still compared one by one. A fingerprint is at 66 places of its
+#: halves: at about this many, its pairs there get more than the 2,081 values around all of it.
+PAIRED = 64
 _AT_ONCE = 1 << 16
 
 
@@ -100,12 +101,12 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     met = stored(places.join(met, "place"), "simhash-places")
     few = met.where(F.col("count") <= PAIRED)
     pairs = few.select("place", F.col("fingerprint").alias("a")).join(few.select("place", F.col("fingerprint").alias("b")), "place")
-    links = pairs.where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b").distinct()
+    links = pairs.where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
     crowd = met.where(F.col("count") > PAIRED).select("fingerprint").distinct()
     spread = crowd.select("fingerprint", F.explode(_ball(F.col("fingerprint"), 64, max_bits // 2) if max_bits > 1 else F.array("fingerprint")).alias("place"))
     centre = spread.groupBy("place").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    stars = spread.join(centre, "place").select(F.col("fingerprint").alias("a"), "b").where("a <> b").distinct()
-    return links.union(stars)
+    stars = spread.join(centre, "place").select(F.col("fingerprint").alias("a"), "b").where("a <> b")
+    return links.union(stars).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
