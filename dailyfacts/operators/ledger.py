@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 
 def latest_completion(ledger: DataFrame, dataset: str, name: str) -> DataFrame:
-    """Per day, the latest ``written_at`` of ``dataset``'s completion rows."""
+    """Per day, the latest ``written_at`` of ``dataset``'s completion rows.
+
+    Where the ledger also records starts, a day whose latest record is one is
+    being rewritten, so it isn't complete.
+    """
     rows = ledger.where(F.col("dataset") == F.lit(dataset))
-    if "status" in ledger.columns:
-        rows = rows.where(F.col("status") == F.lit("done"))
-    return rows.groupBy("dt").agg(F.max("written_at").alias(name))
+    done = F.col("status") == "done" if "status" in ledger.columns else F.lit(True)
+    last = rows.groupBy("dt").agg(F.max(F.struct("written_at", done.alias("done"))).alias("last"))
+    return last.where("last.done").select("dt", F.col("last.written_at").alias(name))
 
 
 def due_days(ledger: DataFrame, upstream: str, downstream: str, up_name: str, down_name: str) -> DataFrame:

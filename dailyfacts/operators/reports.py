@@ -167,3 +167,24 @@ def landing_delays(slices: DataFrame) -> DataFrame:
     due_micros = (F.unix_date(F.to_date("dt", "yyyyMMdd")).cast("long") + 1) * 86_400_000_000 + (10 * 3600 + 10 * 60) * 1_000_000
     delay = F.floor((F.unix_micros("landed_at") - due_micros) / F.lit(1_000_000)).cast("long")
     return landings.select("dt", "slice", "landed_at", "rows", delay.alias("delay_seconds"))
+
+
+def weekly_ranking(merged: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each week's movies ranked by their audience, with their current titles.
+
+    A movie's audience on a day is the largest of its rows. ``titles`` has
+    movieCd, movieNm, dt and fetch_id; the latest non-null title counts for all
+    weeks. Ties share the truncated average rank, a missing audience has none.
+    """
+    monday = F.date_trunc("week", F.to_date("dt", "yyyyMMdd")).cast("date")
+    daily = merged.groupBy("dt", "movieCd").agg(F.max("audiCnt").alias("audience"))
+    weekly = daily.groupBy(monday.alias("week_start"), "movieCd").agg(
+        F.sum("audience").alias("audience"), F.count("*").alias("days")
+    )
+    latest = F.max(F.struct("dt", "fetch_id")).alias("at")
+    named = titles.where(F.col("movieNm").isNotNull())
+    newest = named.groupBy("movieCd").agg(latest)
+    current = named.join(newest, "movieCd").where(F.struct("dt", "fetch_id") == F.col("at"))
+    current = current.groupBy("movieCd").agg(F.min("movieNm").alias("movieNm"))
+    ranked = rank_within(weekly, ["week_start"], "audience", methods=("average",), names=("rank",))
+    return ranked.join(current, "movieCd", "left").select("week_start", "movieCd", "movieNm", "audience", "days", "rank")

@@ -304,3 +304,10 @@ def interval_bounds(spark: SparkSession, root: str) -> DataFrame:
 def neighbour_keys(spark: SparkSession, root: str) -> DataFrame:
     """Previous and next period and calendar-day keys of each fetch attempt."""
     return _with_keys(_responses(spark, root), timekeys.neighbour_keys(F.col("requested_at")))
+
+
+def weekly_ranking_with_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly ranking for readers, with each movie's current title from the fetch log."""
+    attempts = responses.validate_attempts(tables.load(spark, root, "boxoffice_responses"), fields=("movieCd", "movieNm"))
+    named = responses.chosen_attempts(attempts).select("dt", "fetch_id", F.explode("records").alias("r"))
+    return reports.weekly_ranking(merge_slices(_slices(spark, root)), named.select("dt", "fetch_id", "r.movieCd", "r.movieNm"))

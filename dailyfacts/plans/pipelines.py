@@ -10,19 +10,23 @@ copy of each and a stopped run resumes from the ledger.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailyfacts import schemas
 from dailyfacts.operators import dimension as dim_ops
 from dailyfacts.operators.ledger import due_days
 from dailyfacts.operators.reconcile import merge_slices
+from dailyfacts.session import new_run_dir
+from dailyfacts.sources import api, storage
 from dailyfacts.sources import responses as resp
-from dailyfacts.sources import storage
 
 ENRICHED_PARTITIONS = ("dt", "multiMovieYn", "repNationCd")
 
@@ -76,11 +80,20 @@ def _days_of(df: DataFrame, day_col: str = "dt") -> list[str]:
 ATTEMPT_COLUMNS = ["fetch_id", "dt", "params", "slice", "page", "requested_at", "status", "valid", "reason", "records"]
 
 
-def ingest_days(spark: SparkSession, responses: DataFrame, layout: Layout, days: Iterable[str] | None = None) -> list[str]:
+def ingest_days(
+    spark: SparkSession,
+    responses: DataFrame,
+    layout: Layout,
+    days: Iterable[str] | None = None,
+    path: str = resp.RECORDS_PATH,
+    schema: T.StructType | None = None,
+) -> list[str]:
     """Validate every attempt of the fetch log and land the raw rows of the named days (all days if none).
 
-    The parsed attempts are persisted for the run, so the quarantine of
-    invalid attempts and the raw rows come from one parse of each response.
+    ``path`` says where an answer holds its records. With a ``schema`` its fields
+    are read from each record, else those of the ranking. The parsed attempts are
+    written once, so the quarantine of invalid attempts and the raw rows come
+    from one parse of each response, and a lost executor repeats none of it.
     """
     ledger = storage.Ledger(spark, layout.ledger)
     if days is not None:
@@ -89,16 +102,26 @@ def ingest_days(spark: SparkSession, responses: DataFrame, layout: Layout, days:
     else:
         days = _days_of(responses)
     ledger.start("raw", days)
-    attempts = resp.validate_attempts(responses).select(*ATTEMPT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        storage.replace_partitions(spark, resp.quarantine(attempts), layout.quarantine, ["dt"], days)
-        raw = resp.parse_records(resp.chosen_attempts(attempts))
-        ledger.done("raw", storage.replace_partitions(spark, raw, layout.raw, ["dt"], days))
-    finally:
-        attempts.unpersist()
+    fields = schema.fieldNames() if schema else resp.RECORD_FIELDS
+    parsed = resp.validate_attempts(responses, path, fields).select(*ATTEMPT_COLUMNS)
+    folder = new_run_dir(spark, "attempts")
+    parsed.write.parquet(folder)
+    attempts = spark.read.schema(parsed.schema).parquet(folder)
+    storage.replace_partitions(spark, resp.quarantine(attempts), layout.quarantine, ["dt"], days)
+    chosen = resp.chosen_attempts(attempts)
+    raw = resp.typed_records(chosen, schema) if schema else resp.parse_records(chosen)
+    ledger.done("raw", storage.replace_partitions(spark, raw, layout.raw, ["dt"], days))
     return days
 
 
+def fetch_days(spark: SparkSession, plan: DataFrame, transport: api.Transport, layout: Layout, **options) -> DataFrame:
+    """Fetch every planned request, store all attempts, and return the stored rows for :func:`ingest_days`."""
+    folder = f"{layout.attempts}/{uuid.uuid4().hex}"
+    fetched = api.fetch_slices(plan, transport, **options)
+    fetched.write.parquet(folder)
+    return spark.read.schema(fetched.schema).parquet(folder)
+
+
 # -- merge -----------------------------------------------------------------
 
 def merge_days(spark: SparkSession, raw: DataFrame, layout: Layout, days: Iterable[str]) -> list[str]:
@@ -149,37 +172,23 @@ def publish_enriched(spark: SparkSession, layout: Layout, merged: DataFrame, dim
     return list(days)
 
 
-def changed_movies(before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Movies whose dimension row differs between two versions (new movies included)."""
-    if before is None:
-        return after.select("movieCd")
-    same = [after[c].eqNullSafe(before[c]) for c in schemas.DIMENSION.fieldNames()]
-    return after.join(before, same, "left_anti").select("movieCd")
+def days_reached(spark: SparkSession, layout: Layout, dim: DataFrame, days: Sequence[str]) -> list[str]:
+    """Enriched days after the first of ``days`` with a gap that a value first known on one of ``days`` can fill.
 
-
-def days_to_reenrich(merged: DataFrame, changed: DataFrame, first_day: str) -> list[str]:
-    """Days from ``first_day`` on with a row lacking an attribute for a movie whose dimension row changed.
-
-    Only those rows can fill differently after the change, so only those
-    days need enriching again.
+    This asks only what the stored dimension says now, so a run that stopped
+    after storing it and is started again finds the same days.
     """
-    lacking = merged.where((F.col("dt") >= F.lit(first_day)) & (F.col("multiMovieYn").isNull() | F.col("repNationCd").isNull()))
-    return _days_of(lacking.join(changed, "movieCd", "left_semi"))
-
-
-def refresh_days(spark: SparkSession, layout: Layout, prior: DataFrame | None, days: Sequence[str]) -> list[str]:
-    """Fold re-merged ``days`` into the dimension, then enrich them and every later day the change can reach."""
-    days = sorted(set(days))
-    before = current_dimension(spark, layout, prior)
-    after = update_dimension(spark, layout, read_merged(spark, layout, days), prior)
-    reach = days_to_reenrich(read_merged(spark, layout), changed_movies(before, after), days[0])
-    redo = sorted(set(days) | set(reach))
-    return publish_enriched(spark, layout, read_merged(spark, layout, redo), after, redo)
+    ledger = storage.Ledger(spark, layout.ledger).read()
+    enriched = ledger.where((F.col("dataset") == "enriched") & (F.col("dt") > min(days))).select("dt").distinct()
+    merged = storage.read_day_range(spark, layout.merged, schemas.MERGED, min(days), "99999999")
+    learned = dim.select("movieCd", *(F.col(f"{a}_since").isin(list(days)).alias(f"_{a}") for a in schemas.ATTRIBUTES))
+    gaps = reduce(or_, (F.col(a).isNull() & F.col(f"_{a}") for a in schemas.ATTRIBUTES))
+    return _days_of(merged.join(enriched, "dt", "left_semi").join(learned, "movieCd").where(gaps))
 
 
 def ready_to_enrich(spark: SparkSession, layout: Layout) -> list[str]:
     """Days whose merged output is complete and whose enriched output is missing or older."""
-    ledger = storage.Ledger(spark, layout.ledger).read().where(F.col("status") == "done")
+    ledger = storage.Ledger(spark, layout.ledger).read()
     return _days_of(due_days(ledger, "merged", "enriched", "merged_at", "enriched_at"))
 
 
@@ -192,15 +201,16 @@ def refresh_and_enrich(
     """Follow-on job: update the dimension from merged days, then enrich and publish those days.
 
     Without named days it takes the days the ledger shows merged and not yet
-    enriched. The dimension is stored as a new version before any day is
+    enriched. Later days that are enriched already and can learn from the named
+    ones are done again, so the order of days doesn't matter. The dimension is stored as a new version before any day is
     enriched; enrichment fills each day only from values known by that day.
     """
     days = ready_to_enrich(spark, layout) if days is None else sorted(set(days))
     if not days:
         return []
-    merged = read_merged(spark, layout, days)
-    dim = update_dimension(spark, layout, merged, prior)
-    return publish_enriched(spark, layout, merged, dim, days)
+    dim = update_dimension(spark, layout, read_merged(spark, layout, days), prior)
+    redo = sorted(set(days) | set(days_reached(spark, layout, dim, days)))
+    return publish_enriched(spark, layout, read_merged(spark, layout, redo), dim, redo)
 
 
 # -- whole runs ------------------------------------------------------------
@@ -326,7 +336,7 @@ def backfill_with_late_days(spark: SparkSession, slices: DataFrame, prior: DataF
     affected = _days_of(slices.where(late))
     if affected:
         merge_days(spark, slices, layout, affected)
-        refresh_days(spark, layout, prior, affected)
+        refresh_and_enrich(spark, layout, prior, affected)
     return read_enriched(spark, layout)
 
 

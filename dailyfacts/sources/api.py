@@ -25,6 +25,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -39,7 +40,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[dict, int], "tuple[int | None, str | None]"]
 
 FETCH_SCHEMA = (
-    "dt string, params map<string,string>, page int, attempt int, "
+    "fetch_id long, dt string, params map<string,string>, page int, attempt int, "
     "requested_at timestamp, status int, body string"
 )
 
@@ -55,15 +56,21 @@ def plan_requests(spark, days: list[str], slices: list[dict[str, str]], pages: i
     )
 
 
-def is_valid_response(status: int | None, body: str | None) -> bool:
-    """Status 200 and a JSON body whose ``result.rows`` is an array."""
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
+
+def is_valid_response(status: int | None, body: str | None, path: str = "result.rows") -> bool:
+    """Status 200 and a body that is one JSON document with an array at ``path``."""
     if status != 200 or body is None:
         return False
     try:
-        doc = json.loads(body)
+        found = json.loads(body, parse_constant=_no_constant)
     except ValueError:
         return False
-    return isinstance(doc, dict) and isinstance(doc.get("result"), dict) and isinstance(doc["result"].get("rows"), list)
+    for key in path.split("."):
+        found = found.get(key) if isinstance(found, dict) else None
+    return isinstance(found, list)
 
 
 def http_transport(url: str, key_env: str, key_param: str = "key", day_param: str = "targetDt", timeout: float = 30.0) -> Transport:
@@ -89,8 +96,12 @@ def fetch_slices(
     concurrency: int = 5,
     max_attempts: int = 3,
     backoff_seconds: float = 3.0,
+    path: str = "result.rows",
 ) -> DataFrame:
-    """Fetch every planned request with at most ``concurrency`` in flight; one output row per attempt."""
+    """Fetch every planned request with at most ``concurrency`` in flight; one output row per attempt.
+
+    Each attempt gets a random ``fetch_id``, so store the rows before using them.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,6 +114,7 @@ def fetch_slices(
                     status, body = transport(request, attempt)
                     out.append(
                         {
+                            "fetch_id": uuid.uuid4().int >> 65,
                             "dt": request["dt"],
                             "params": request["params"],
                             "page": request["page"],
@@ -112,11 +124,11 @@ def fetch_slices(
                             "body": body,
                         }
                     )
-                    if is_valid_response(status, body):
+                    if is_valid_response(status, body, path):
                         break
                     if attempt < max_attempts and backoff_seconds > 0:
                         time.sleep(backoff_seconds * 2 ** (attempt - 1))
-            frame = pd.DataFrame(out, columns=["dt", "params", "page", "attempt", "requested_at", "status", "body"])
+            frame = pd.DataFrame(out, columns=["fetch_id", "dt", "params", "page", "attempt", "requested_at", "status", "body"])
             yield frame.astype({"page": "int32", "attempt": "int32", "status": "Int32"})
 
     return plan.repartition(concurrency).mapInPandas(run, FETCH_SCHEMA)

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from dailyfacts.sources import storage
 
 HOUR_PARTS = ("year", "month", "day", "hour")
 PATH_HOUR = r"(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]*$"
-FIELD = r',((?:"[^"]*"|"[^"]*$|[^,"])*)'
+FIELD = r',((?:"[^"]*+(?:"|$)|[^,"]++)*+)'  # possessive: a long field takes no stack
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
@@ -45,8 +45,8 @@ def split_fields(text: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field without its enclosing double quotes, if it has them."""
-    quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
-    return F.when(quoted, F.regexp_extract(field, r'(?s)^"(.*)"$', 1)).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def _integer(text: Column) -> Column:
@@ -154,14 +154,25 @@ def write_hourly(spark: SparkSession, rows: DataFrame, base: str) -> str:
 def read_csv_lines(spark: SparkSession, root: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Lines of CSV files under ``root`` as (``file_path`` relative to ``root``, ``line_no``, ``line``).
 
-    Each file is read whole (``wholetext``) so line numbers are exact; landing
-    files are small, one per source and hour. A final newline ends the last
-    line rather than starting an empty one.
+    A large file is read by several tasks, each from its own block of it. Row
+    ids ascend within a block, so a line's number is its distance from the
+    block's first line plus the lines of the blocks before. A final newline ends
+    the last line rather than starting an empty one.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
-    df = reader.text(list(paths) if paths else root, wholetext=True)
+    df = reader.text(list(paths) if paths else root, lineSep="\n")
     rel = storage.relative_path(spark, F.col("_metadata.file_path"), root)
-    return lines_of_text(df.select(rel.alias("file_path"), F.col("value")))
+    lines = df.select(
+        rel.alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return lines.join(blocks, ["file_path", "_block"]).select("file_path", number.cast("int").alias("line_no"), "line")
 
 
 def lines_of_text(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One row of the log is one attempt at a request (day, slice filter, page).
 An attempt is valid when its status is 200 and its body is JSON whose
-``result.rows`` is an array, possibly empty. Per request only the valid
+records path (``result.rows`` unless named) leads to an array, possibly empty. Per request only the valid
 attempt with the latest ``requested_at`` counts (ties: the larger
 ``fetch_id``); its records become one raw row each.
 
@@ -13,15 +13,18 @@ choice of attempt is a ``max_by`` aggregate, pre-aggregated map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailyfacts.schemas import ATTRIBUTES
 
 RECORD_FIELDS = ("movieCd", "audiCnt", "rnum", "rank", "rankInten", "salesShare")
 INTEGER_FIELDS = ("audiCnt", "rnum", "rank", "rankInten")
 
-RECORDS_TYPE = "array<struct<" + ", ".join(f"{f}: string" for f in RECORD_FIELDS) + ">>"
+RECORDS_PATH = "result.rows"
 
 
 def slice_of(params: Column) -> Column:
@@ -30,11 +33,22 @@ def slice_of(params: Column) -> Column:
     return F.when(F.size(entries) > 0, F.array_join(entries, "&")).otherwise(F.lit("all"))
 
 
-def validate_attempts(responses: DataFrame) -> DataFrame:
-    """Add ``slice``, the parsed ``records`` array, ``valid`` and, for invalid attempts, a ``reason``."""
-    doc = F.try_parse_json(F.when(F.col("status") == 200, F.col("body")))
-    out = responses.withColumn("slice", slice_of(F.col("params"))).withColumn("_doc", doc)
-    rows_array = F.try_variant_get(F.col("_doc"), "$.result.rows", "array<variant>")
+def validate_attempts(responses: DataFrame, path: str = RECORDS_PATH, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add ``slice``, the parsed ``records`` array, ``valid`` and, for invalid attempts, a ``reason``.
+
+    ``path`` leads from the top of an answer to its records, of which ``fields``
+    are kept as text. The parser itself overlooks text after a document. So the
+    body is parsed as the first of two elements: only one whole document gives
+    exactly two. A key that a record repeats counts with its last value.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = "end-of-body"
+    doc = F.try_parse_json(F.when(F.col("status") == 200, F.concat(F.lit("["), F.col("body"), F.lit(f',"{end}"]'))))
+    whole = (F.size(F.try_variant_get(doc, "$", "array<variant>")) == 2) & (F.try_variant_get(doc, "$[1]", "string") == end)
+    out = responses.withColumn("slice", slice_of(F.col("params"))).withColumn("_doc", F.when(whole, doc))
+    rows_path = f"$[0].{path}"
+    rows_array = F.try_variant_get(F.col("_doc"), rows_path, "array<variant>")
+    records_type = "array<struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">>"
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
@@ -42,7 +56,7 @@ def validate_attempts(responses: DataFrame) -> DataFrame:
         .when(F.col("_doc").isNull(), F.lit("malformed_json"))
         .when(rows_array.isNull(), F.lit("no_rows_array"))
     )
-    records = F.when(reason.isNull(), F.try_variant_get(F.col("_doc"), "$.result.rows", RECORDS_TYPE))
+    records = F.when(reason.isNull(), F.try_variant_get(F.col("_doc"), rows_path, records_type))
     return (
         out.withColumn("reason", reason)
         .withColumn("records", records)
@@ -98,6 +112,16 @@ def parse_records(attempts: DataFrame) -> DataFrame:
     )
 
 
+def typed_records(attempts: DataFrame, schema: T.StructType) -> DataFrame:
+    """``fetch_id``, ``dt`` and the fields of ``schema`` for each record, null where missing or unreadable.
+
+    Text stays as sent; long, double and date fields are read from text.
+    """
+    read = {"bigint": _integer, "double": _decimal, "date": lambda x: F.try_to_date(x, "yyyy-MM-dd"), "string": lambda x: x}
+    rows = attempts.select("fetch_id", "dt", F.explode("records").alias("_r"))
+    return rows.select("fetch_id", "dt", *(read[f.dataType.simpleString()](F.col(f"_r.`{f.name}`")).alias(f.name) for f in schema))
+
+
 def raw_rows(responses: DataFrame) -> DataFrame:
     """Raw slice rows of the fetch log: the records of each request's latest valid attempt."""
     return parse_records(chosen_attempts(validate_attempts(responses)))

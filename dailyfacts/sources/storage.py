@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailyfacts.schemas import LEDGER
+from dailyfacts.session import new_run_dir
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -135,10 +136,10 @@ def replace_partitions(
     One dynamic-overwrite job writes all named days; it replaces exactly the
     leaf partitions that receive rows. A named day that still holds a file
     from before afterwards (it became empty, or rows moved to other
-    attribute values) is then overwritten as a whole directory from its own
-    rows, a few days at a time; filtering ``df`` by the day lets the scan
-    below it prune to that day. Days not named are not touched. Returns the
-    rows now stored per named day, counted from the written files' footers.
+    attribute values) is then overwritten as a whole directory, a few days at a
+    time. Their rows are worked out once, for all of them, and kept in the
+    shared work folder. Days not named are not touched. Returns the rows now
+    stored per named day, counted from the written files' footers.
     """
     days = sorted(set(days))
     partitions = list(partitions)
@@ -158,15 +159,20 @@ def replace_partitions(
         .parquet(base)
     )
 
-    kept = before & _day_files(spark, base, day_dir)
+    kept = before & _day_files(spark, base, day_dir) if before else set()
     root = qualified(spark, base) + "/"
     by_dir = {v: k for k, v in day_dir.items()}
     stale_days = sorted({by_dir[f[len(root):].split("/", 1)[0]] for f in kept})
     if stale_days:
+        staged = new_run_dir(spark, "replaced-days")
+        write_partitioned(df.where(F.col(day_col).isin(stale_days)), staged, [day_col])
+
         def rewrite_day(d: str) -> None:
-            day_rows = df.where(F.col(day_col) == d).drop(day_col)
+            day_rows = read_days(spark, staged, df.schema, [d], day_col).drop(day_col)
             writer = day_rows.hint("rebalance", *partitions[1:]) if len(partitions) > 1 else day_rows.hint("rebalance")
-            writer.write.mode("overwrite").partitionBy(*partitions[1:]).parquet(f"{base.rstrip('/')}/{day_dir[d]}")
+            # The whole day goes, whatever the session's own overwrite mode is.
+            writer = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*partitions[1:]).parquet(f"{base.rstrip('/')}/{day_dir[d]}")
 
         with ThreadPoolExecutor(max_workers=max_parallel_days) as pool:
             list(pool.map(rewrite_day, stale_days))
@@ -266,17 +272,11 @@ def read_mixed_layout(spark: SparkSession, base: str, schema: T.StructType, keys
 
 # -- versioned snapshots ---------------------------------------------------
 
-def _versions(spark: SparkSession, base: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, base):
-        if name.startswith("v=") and name[2:].isdigit() and exists(spark, f"{base}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def latest_snapshot_path(spark: SparkSession, base: str) -> str | None:
-    versions = _versions(spark, base)
-    return f"{base.rstrip('/')}/v={versions[-1]:06d}" if versions else None
+    """The newest complete version, looked for from the newest down."""
+    versions = sorted(int(n[2:]) for n in list_dirs(spark, base) if n.startswith("v=") and n[2:].isdigit())
+    paths = (f"{base.rstrip('/')}/v={v:06d}" for v in reversed(versions))
+    return next((p for p in paths if exists(spark, f"{p}/_SUCCESS")), None)
 
 
 def read_snapshot(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:

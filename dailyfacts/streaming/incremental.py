@@ -146,7 +146,7 @@ def stream_refresh(
         _log_batch(spark, df, landed, batch_id)
         rows = storage.read_days(spark, landed, _with_batch(schemas.SLICES), days)
         pipelines.merge_days(spark, rows, layout, days)
-        pipelines.refresh_days(spark, layout, prior, days)
+        pipelines.refresh_and_enrich(spark, layout, prior, days)
 
     _drain(stream, batch, checkpoint)
 
