@@ -108,9 +108,10 @@ def _beginnings(text: str) -> set[str]:
 def _phrases(text: str, terms: dict[str, float]) -> set[str]:
     """Each word that a term fits, together with the word before it or after it."""
     words = text.split()
+    fitting = {w for w in set(words) if f" {w} " in terms or any(f" {w[:n]}" in terms for n in range(SHORTEST, min(len(w), LONGEST) + 1))}
     found = set()
     for at, word in enumerate(words):
-        if any(f" {word} ".startswith(t) for t in terms):
+        if word in fitting:
             found.update(f" {' '.join(words[a:b])} " for a, b in ((at - 1, at + 1), (at, at + 2)) if a >= 0 and b <= len(words))
     return found
 

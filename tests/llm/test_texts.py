@@ -61,7 +61,7 @@ def test_suffix_order():
 
 
 def test_benchmark_passages_are_found_and_dropped(spark, docs, rows):
-    items = [(1, " ".join(rows[2][1].split()[3:20]).replace("alpha", "ALPHA").replace("gamma,", "Gamma")), (2, "one"), (2, "one"), (None, "two"), (3, None), (4, "?!")]
+    items = [(1, " ".join(rows[2][1].split()[3:20]).replace("alpha", "ALPHA").replace("gamma", "Gamma")), (2, "one"), (2, "one"), (None, "two"), (3, None), (4, "?!")]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.find_overlaps(docs, items).collect()}
     assert found[32].n_words == 1 and found[32].hit_words == [0] and found[32].items == ["2"]
