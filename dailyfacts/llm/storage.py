@@ -20,17 +20,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: A side of a join up to this size goes to every task; a larger one is dealt out by key.
-SMALL_BYTES = 16 << 20
-
-
-def join_stored(rows: DataFrame, side: DataFrame, key: str, how: str, row_bytes: int) -> DataFrame:
-    """Join ``rows`` with ``side``, sending ``side`` to every task only if its rows of ``row_bytes`` are few enough."""
-    if side.count() * row_bytes <= SMALL_BYTES:
-        side = F.broadcast(side)
-    return rows.join(side, key, how)
-
-
 def pack(docs: DataFrame) -> DataFrame:
     """``docs`` as doc_id, text and one column ``others`` with the rest, so that no other name can clash."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dailyfacts.llm import textarrays as ta
 from dailyfacts.llm.codebook import spread
-from dailyfacts.llm.storage import join_stored, pack, stored, unpack
+from dailyfacts.llm.storage import pack, stored, unpack
 from dailyfacts.tables import load
 
 WINDOW = 50
@@ -90,7 +90,8 @@ def find_copies(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shared = index.groupBy("sample").agg(
         F.min(place).alias("source"), F.max("doc_id").alias("last"), (F.min("stretch") == F.max("stretch")).alias("alike")
     )
-    shared = stored(index.join(shared.where("source.doc_id < last"), "sample").drop("last"), "shared-stretches")
+    shared = stored(shared.where("source.doc_id < last").drop("last"), "shared-samples")  # before the join, so that a common one can be split
+    shared = stored(index.join(shared, "sample"), "shared-stretches")
     alike, others = shared.where("alike"), shared.where("not alike").drop("source")
     first = others.groupBy("sample", "stretch").agg(F.min(place).alias("source"))
     others = stored(others.join(first, ["sample", "stretch"]), "other-stretches")
@@ -98,9 +99,10 @@ def find_copies(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     single = others.where("source.doc_id = doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("start", "count")).alias("open"))
     single = stored(single, "open-stretches")
-    windows = join_stored(docs, single, "doc_id", "inner", 256).mapInArrow(lambda b: _windows(b, window), "stretch long, doc_id long, start int")
+    windows = docs.join(single, "doc_id").mapInArrow(lambda b: _windows(b, window), "stretch long, doc_id long, start int")
     windows = stored(windows, "windows")
     first = windows.groupBy("stretch").agg(F.min(place).alias("source"), F.max("doc_id").alias("last")).where("source.doc_id < last")
+    first = stored(first, "shared-windows")
     found = windows.join(first, "stretch").where("source.doc_id < doc_id").withColumn("count", F.lit(1))
 
     columns = ["doc_id", "start", "count", F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start")]
@@ -131,7 +133,7 @@ def remove_copies(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     (start, words, source_id, source_start).
     """
     found = stored(find_copies(docs, window), "copies")
-    joined = join_stored(docs, found, "doc_id", "left", 512)
+    joined = docs.join(found, "doc_id", "left")
     at, names = docs.columns.index("text"), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
