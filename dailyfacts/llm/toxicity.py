@@ -38,10 +38,11 @@ LARGEST_WEIGHT = 4.0
 
 # Cyrillic and Greek letters that look like Latin ones, then what they look like.
 _LOOKALIKES = str.maketrans("авеікмнорстухѕјοαενρτυικ", "abeikmhopctyxsjoaevptuik", "­​‌‍⁠﻿")
+_FOREIGN = frozenset(map(chr, _LOOKALIKES))
 # Digits and signs that stand for letters inside a word, then the letters.
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
-_DISGUISED = re.compile(r"(?<=[^\W\d_])[0-9@$!]+(?=[^\W\d_])|(?<!\w)[0-9@$]+(?=[^\W\d_]{2})")
-_BETWEEN_WORDS = re.compile(r"[\W_]+")
+# Such signs after a letter and before one, or at a word's beginning. The first sign stands in front, as this finds places fast.
+_DISGUISED = re.compile(r"[0-9@$!](?:(?<=[^\W\d_].)[0-9@$!]*(?=[^\W\d_])|(?<!\w.)(?<!!)[0-9@$]*(?=[^\W\d_]{2}))")
 
 
 class Lexicon(NamedTuple):
@@ -55,10 +56,14 @@ class Lexicon(NamedTuple):
 def fold(text: str | None) -> str:
     """Plain lower-case words between single spaces, with a space at both ends; null is one space."""
     text = unicodedata.normalize("NFKC", text or "").lower()
-    if not text.isascii():
-        text = text.translate(_LOOKALIKES)
+    letters = set(text)
+    for letter in letters & _FOREIGN:
+        text = text.replace(letter, letter.translate(_LOOKALIKES))
     text = _DISGUISED.sub(lambda m: m[0].translate(_STAND_INS), text)
-    return f" {_BETWEEN_WORDS.sub(' ', text).strip()} "
+    for letter in letters:
+        if not letter.isalnum():
+            text = text.replace(letter, " ")
+    return f" {' '.join(text.split())} "
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
