@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dailyfacts.llm import textarrays as ta
-from dailyfacts.llm.codebook import CodeBook
+from dailyfacts.llm.codebook import CodeBook, spread
 from dailyfacts.llm.wavelet import WaveletMatrix
 from dailyfacts.session import new_run_dir
 from dailyfacts.tables import load
@@ -28,6 +28,8 @@ TOKENIZER = "byte_bpe_50k.json"
 END = 0
 #: Tokens in a shard, more only where one document has more.
 SHARD_TOKENS = 4 << 20
+#: Distinct short texts that the tokenizer gets as one.
+_JOINED = 256
 _SCHEMA = "shard long, n_tokens long, doc_ids array<long>, starts array<long>, matrix binary"
 
 
@@ -46,12 +48,28 @@ def _units(texts: pa.Array) -> ta.Words:
 
 
 def _encoder(tokenizer: Tokenizer):
+    """Ids of cut-out texts. Many are joined and encoded as one; the bytes that each id stands for tell them apart."""
+    vocabulary = tokenizer.get_vocab()
+    size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        size[number] = len(token)  # one letter stands for one byte
+
     def encode(words: ta.Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data = words.data.tobytes()
-        texts = [data[a:b].decode() for a, b in zip(words.start[rows].tolist(), words.end[rows].tolist())]
-        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(length.sum())), length
+        data, start, end = words.data, words.start[rows], words.end[rows]
+        second = data[np.minimum(start + 1, len(data) - 1)]
+        joins = (end - start > 1) & (data[start] == 0x20) & (second > 0x20) & (second < 0x80)  # tokens end before such a text
+        order = np.argsort(~joins, kind="stable")
+        length = (end - start)[order]
+        many = int(joins.sum())
+        text = data[spread(start[order], length)].tobytes()
+        ends = np.cumsum(length)
+        cuts = [0, *ends[:many][_JOINED - 1 :: _JOINED].tolist(), *ends[max(many - 1, 0) :].tolist()]
+        found = tokenizer.encode_batch_fast([text[a:b].decode() for a, b in zip(cuts, cuts[1:]) if a < b], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in found])
+        last = np.searchsorted(np.cumsum(size[ids]), ends) + 1
+        first = np.r_[0, last[:-1]]
+        back = np.argsort(order)
+        return ids[spread(first[back], (last - first)[back])], (last - first)[back]
 
     return encode
 
