@@ -10,6 +10,7 @@ sorted together: strings that repeat are then next to each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ LENGTH = 200
 SAMPLE = 40
 #: Text looked at together; every byte takes several long numbers.
 _AT_ONCE = 1 << 20
+#: Strings of a stretch that are sorted together at most.
+_STEP = 16
+#: Stands for bytes that the sorted texts share; UTF-8 has no such byte.
+_CORE = b"\xff"
 
 
 def _index(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -58,41 +63,86 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([sample, batch["doc_id"].take(pa.array(row)), start, count, single, piece], ["sample", "doc_id", "start", "count", "single", "piece"])
 
 
-def _repeated(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """Which strings of each piece, by their start, are also elsewhere in the pieces."""
-    text = b"".join(pieces)
-    size = np.array([len(p) for p in pieces])
-    first = np.r_[0, np.cumsum(size)]
-    order = np.array(suffix_order(text))
-    order = order[ta.starts_within(first, length)[order]]
-    same = np.diff(ta.hash_runs(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), length)[order]) == 0
-    found = np.zeros(len(text), bool)
-    found[order[np.r_[same, False] | np.r_[False, same]]] = True
-    return [np.flatnonzero(found[a:b]) for a, b in zip(first, first[1:])]
+def _shared(texts: list[bytes]) -> list[set[int]]:
+    """Which strings of ``_STEP`` bytes, by their start, are in several of the different texts."""
+    text = b"".join(texts)
+    own = [n for n, part in enumerate(texts) for _ in part]
+    first = np.cumsum([0, *map(len, texts)]).tolist()
+    order = [k for k in suffix_order(text) if k + _STEP <= first[own[k] + 1]]
+    found: list[set[int]] = [set() for _ in texts]
+    for one, other in pairwise(order):
+        if text[one : one + _STEP] == text[other : other + _STEP]:
+            for k in (one, other):
+                found[own[k]].add(k - first[own[k]])
+    return found
 
 
-def _sort(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated strings of single stretches as (doc_id, start, count); rows come ordered by sample."""
-    sample, held = None, []
-
-    def found() -> pa.RecordBatch:
-        out = []
-        if len(held) > 1 and any(h[3] for h in held):
-            for (doc, start, _, single, _), hits in zip(held, _repeated([h[4] for h in held], length)):
-                if single and len(hits):
-                    cuts = np.flatnonzero(np.diff(hits) > 1) + 1
-                    out += [(doc, start + int(part[0]), len(part)) for part in np.split(hits, cuts)]
-        columns = list(zip(*out)) or [(), (), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "count"])
+def _repeated(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
+    """Repeated strings of single stretches as (doc_id, start, count), from all stretches with the same samples.
+
+    Equal strings have their sample at the same place. So stretches are cut where
+    that place is a multiple of ``_STEP``: the strings of such a part all hold the
+    same core. Parts with equal cores are compared: equal parts are repeated as a
+    whole, and the suffixes of different ones are sorted, with one letter for the core.
+    """
+    table = pa.Table.from_batches(batches)
+    piece = pa.concat_arrays([c.cast(pa.large_binary()) for c in table["piece"].chunks])
+    first = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
+    data = np.frombuffer(piece.buffers()[2], np.uint8)[first[0] : first[-1]]
+    first = first - first[0]
+    sample, single = table["sample"].to_numpy().view(np.uint64), table["single"].to_numpy()
+    values = data.astype(np.uint64) + np.uint64(1)
+    runs = ta.hash_runs(values, SAMPLE)
+    fits = np.flatnonzero(runs == np.repeat(sample, np.diff(first))[: len(runs)])
+    place = fits[np.searchsorted(fits, first[:-1])]
+
+    high = place - first[:-1]
+    low = high - (np.diff(first) - length)
+    parts = high // _STEP - low // _STEP + 1
+    row = np.repeat(np.arange(len(parts)), parts)
+    step = (high // _STEP)[row] - spread(np.zeros(len(parts), np.int64), parts)
+    most, least = np.minimum(high[row], step * _STEP + _STEP - 1), np.maximum(low[row], step * _STEP)
+    start, count, core = place[row] - most, most - least + 1, place[row] - step * _STEP
+    rest = length + 1 - _STEP
+    shape = most.astype(np.uint64) << np.uint64(32) | least.astype(np.uint64)
+    whole = ta.mixed(ta.hash_stretches(values, start, start + count + length - 1) ^ ta.mixed(sample[row] ^ ta.mixed(shape)))
+    cores = ta.mixed(ta.hash_stretches(values, core, core + rest) ^ ta.mixed(sample[row] ^ ta.mixed(step.astype(np.uint64))))
+
+    _, kind, which, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    found = np.zeros(len(data), bool)
+    alike = copies[which] > 1
+    found[spread(start[alike], count[alike])] = True
+    open_ = (copies == 1) & single[row[kind]]
+    kind, open_ = (x[np.argsort(cores[kind], kind="stable")] for x in (kind, open_))
+    edges = np.flatnonzero(np.r_[True, np.diff(cores[kind]) != 0, True])
+    text = data.tobytes()
+    for a, b in pairwise(edges.tolist()):
+        if b - a > 1 and open_[a:b].any():
+            ends = [(int(start[k]), int(core[k]), int(start[k] + count[k]) + length - 1) for k in kind[a:b]]
+            for (at, _, _), hits in zip(ends, _shared([text[x:y] + _CORE + text[y + rest : z] for x, y, z in ends])):
+                found[[at + k for k in hits]] = True
+
+    found &= np.repeat(single, np.diff(first))
+    edges = np.flatnonzero(np.diff(np.r_[False, found, False]))
+    begin, end = edges[::2], edges[1::2]
+    own = np.searchsorted(first, begin, "right") - 1
+    columns = [table["doc_id"].to_numpy()[own], table["start"].to_numpy()[own] + begin - first[own], end - begin]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "count"])
 
+
+def _sort(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """What ``_repeated`` finds, for rows ordered by sample; those with one sample are looked at together."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for now, *row in zip(*(batch[k].to_pylist() for k in ("sample", "doc_id", "start", "count", "single", "piece"))):
-            if now != sample:
-                if len(held) > 1:
-                    yield found()
-                sample, held = now, []
-            held.append(row)
-    yield found()
+        if batch.num_rows:
+            sample = batch["sample"].to_numpy()
+            last = int(np.searchsorted(sample, sample[-1]))
+            if last or held and held[0]["sample"][0].as_py() != sample[0]:
+                yield _repeated([*held, batch.slice(0, last)], length)
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield _repeated(held, length)
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
