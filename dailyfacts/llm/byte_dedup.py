@@ -2,15 +2,16 @@
 
 Equal strings of ``length`` bytes have the same sample: the least hash of the
 shorter runs in them. So each text is cut into stretches, the strings with one
-sample, and stretches with the same sample meet in one task. A stretch that is
-there twice is repeated as a whole. Of the different ones the suffixes are
-sorted together: strings that repeat are then next to each other.
+sample. A stretch that is there twice is repeated as a whole. Different ones with
+the same sample are cut further, into parts whose strings share all but a few
+bytes. The suffixes of such parts are sorted together: strings that repeat are then
+next to each other. Each task adds up its own, and equal strings of all tasks meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,10 @@ LENGTH = 200
 SAMPLE = 40
 #: Text looked at together; every byte takes several long numbers.
 _AT_ONCE = 1 << 20
-#: Strings of a stretch that are sorted together at most.
+#: Strings of a stretch that share a core at most.
 _STEP = 16
 #: Stands for bytes that the sorted texts share; UTF-8 has no such byte.
-_CORE = b"\xff"
+_CORE = 0xFF
 
 
 def _index(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -50,99 +51,87 @@ def _index(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays(columns, ["sample", "stretch", "doc_id", "start", "count"])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of each stretch named in the column ``open``."""
+def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The stretches named in the column ``open``, cut into parts whose strings all hold the same core.
+
+    Equal strings have their sample at the same place. So stretches are cut where
+    that place is a multiple of ``_STEP``. ``rest`` is the part's text with one
+    letter for the core: its strings of ``_STEP`` bytes stand for those of ``length``.
+    """
+    inner = length + 1 - _STEP
     for batch in ta.portions(batches, "text", _AT_ONCE):
-        data, first = ta.text_bytes(batch["text"])
+        text, offsets = ta.text_bytes(batch["text"])
         lists = batch["open"]
-        row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-        sample, start, count, single = (lists.flatten().field(k) for k in range(4))
-        at, size = start.to_numpy() + first[row], count.to_numpy().astype(np.int64) + length - 1
-        ends = np.r_[0, np.cumsum(size)].astype(np.int32)
-        piece = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(data[spread(at, size)].tobytes())])
-        yield pa.RecordBatch.from_arrays([sample, batch["doc_id"].take(pa.array(row)), start, count, single, piece], ["sample", "doc_id", "start", "count", "single", "piece"])
-
-
-def _shared(texts: list[bytes]) -> list[set[int]]:
-    """Which strings of ``_STEP`` bytes, by their start, are in several of the different texts."""
+        own = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+        sample, begin, many, single = (lists.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(4))
+        size, sample = many.astype(np.int64) + length - 1, sample.view(np.uint64)
+        data, first = text[spread(begin + offsets[own], size)], np.r_[0, np.cumsum(size)]
+        values = data.astype(np.uint64) + np.uint64(1)
+        runs = ta.hash_runs(values, SAMPLE)
+        fits = np.flatnonzero(runs == np.repeat(sample, size)[: len(runs)])
+        place = fits[np.searchsorted(fits, first[:-1])]
+
+        high = place - first[:-1]
+        low = high - (size - length)
+        parts = high // _STEP - low // _STEP + 1
+        row = np.repeat(np.arange(len(parts)), parts)
+        step = (high // _STEP)[row] - spread(np.zeros(len(parts), np.int64), parts)
+        most, least = np.minimum(high[row], step * _STEP + _STEP - 1), np.maximum(low[row], step * _STEP)
+        start, core, letters = place[row] - most, place[row] - step * _STEP, most - least + _STEP
+        cores = ta.mixed(ta.hash_stretches(values, core, core + inner) ^ ta.mixed(sample[row] ^ ta.mixed(step.astype(np.uint64))))
+
+        at, middle = spread(start, letters), np.repeat(core, letters)
+        rest = np.where(at == middle, _CORE, data[np.where(at > middle, at + inner - 1, at)]).astype(np.uint8)
+        ends = np.r_[0, np.cumsum(letters)].astype(np.int32)
+        rest = pa.BinaryArray.from_buffers(pa.binary(), len(letters), [None, pa.py_buffer(ends), pa.py_buffer(rest.tobytes())])
+        columns = [pa.array(cores.view(np.int64)), batch["doc_id"].take(pa.array(own[row])), pa.array(begin[row] + start - first[row], pa.int32()), pa.array(single[row]), rest]
+        yield pa.RecordBatch.from_arrays(columns, ["core", "doc_id", "start", "single", "rest"])
+
+
+def _equal(texts: list[bytes]) -> Iterator[tuple[bytes, list[tuple[int, int]]]]:
+    """Each distinct string of ``_STEP`` bytes, with the texts and places where it starts."""
     text = b"".join(texts)
     own = [n for n, part in enumerate(texts) for _ in part]
     first = np.cumsum([0, *map(len, texts)]).tolist()
     order = [k for k in suffix_order(text) if k + _STEP <= first[own[k] + 1]]
-    found: list[set[int]] = [set() for _ in texts]
-    for one, other in pairwise(order):
-        if text[one : one + _STEP] == text[other : other + _STEP]:
-            for k in (one, other):
-                found[own[k]].add(k - first[own[k]])
-    return found
-
+    for string, places in groupby(order, lambda k: text[k : k + _STEP]):
+        yield string, [(own[k], k - first[own[k]]) for k in places]
 
-def _repeated(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
-    """Repeated strings of single stretches as (doc_id, start, count), from all stretches with the same samples.
 
-    Equal strings have their sample at the same place. So stretches are cut where
-    that place is a multiple of ``_STEP``: the strings of such a part all hold the
-    same core. Parts with equal cores are compared: equal parts are repeated as a
-    whole, and the suffixes of different ones are sorted, with one letter for the core.
-    """
-    table = pa.Table.from_batches(batches)
-    piece = pa.concat_arrays([c.cast(pa.large_binary()) for c in table["piece"].chunks])
-    first = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
-    data = np.frombuffer(piece.buffers()[2], np.uint8)[first[0] : first[-1]]
-    first = first - first[0]
-    sample, single = table["sample"].to_numpy().view(np.uint64), table["single"].to_numpy()
-    values = data.astype(np.uint64) + np.uint64(1)
-    runs = ta.hash_runs(values, SAMPLE)
-    fits = np.flatnonzero(runs == np.repeat(sample, np.diff(first))[: len(runs)])
-    place = fits[np.searchsorted(fits, first[:-1])]
-
-    high = place - first[:-1]
-    low = high - (np.diff(first) - length)
-    parts = high // _STEP - low // _STEP + 1
-    row = np.repeat(np.arange(len(parts)), parts)
-    step = (high // _STEP)[row] - spread(np.zeros(len(parts), np.int64), parts)
-    most, least = np.minimum(high[row], step * _STEP + _STEP - 1), np.maximum(low[row], step * _STEP)
-    start, count, core = place[row] - most, most - least + 1, place[row] - step * _STEP
-    rest = length + 1 - _STEP
-    shape = most.astype(np.uint64) << np.uint64(32) | least.astype(np.uint64)
-    whole = ta.mixed(ta.hash_stretches(values, start, start + count + length - 1) ^ ta.mixed(sample[row] ^ ta.mixed(shape)))
-    cores = ta.mixed(ta.hash_stretches(values, core, core + rest) ^ ta.mixed(sample[row] ^ ta.mixed(step.astype(np.uint64))))
-
-    _, kind, which, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-    found = np.zeros(len(data), bool)
-    alike = copies[which] > 1
-    found[spread(start[alike], count[alike])] = True
-    open_ = (copies == 1) & single[row[kind]]
-    kind, open_ = (x[np.argsort(cores[kind], kind="stable")] for x in (kind, open_))
-    edges = np.flatnonzero(np.r_[True, np.diff(cores[kind]) != 0, True])
-    text = data.tobytes()
-    for a, b in pairwise(edges.tolist()):
-        if b - a > 1 and open_[a:b].any():
-            ends = [(int(start[k]), int(core[k]), int(start[k] + count[k]) + length - 1) for k in kind[a:b]]
-            for (at, _, _), hits in zip(ends, _shared([text[x:y] + _CORE + text[y + rest : z] for x, y, z in ends])):
-                found[[at + k for k in hits]] = True
-
-    found &= np.repeat(single, np.diff(first))
-    edges = np.flatnonzero(np.diff(np.r_[False, found, False]))
-    begin, end = edges[::2], edges[1::2]
-    own = np.searchsorted(first, begin, "right") - 1
-    columns = [table["doc_id"].to_numpy()[own], table["start"].to_numpy()[own] + begin - first[own], end - begin]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "count"])
-
-
-def _sort(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """What ``_repeated`` finds, for rows ordered by sample; those with one sample are looked at together."""
-    held: list[pa.RecordBatch] = []
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct strings of each batch of parts: how often they are there, and where in single stretches."""
     for batch in batches:
-        if batch.num_rows:
-            sample = batch["sample"].to_numpy()
-            last = int(np.searchsorted(sample, sample[-1]))
-            if last or held and held[0]["sample"][0].as_py() != sample[0]:
-                yield _repeated([*held, batch.slice(0, last)], length)
-                held = []
-            held.append(batch.slice(last))
-    if held:
-        yield _repeated(held, length)
+        parts: dict[int, dict[bytes, list[tuple[int, int, bool]]]] = {}
+        for core, doc, start, single, rest in zip(*(batch[c].to_pylist() for c in ("core", "doc_id", "start", "single", "rest"))):
+            parts.setdefault(core, {}).setdefault(rest, []).append((doc, start, single))
+        found = []
+        for core, texts in parts.items():
+            rows = list(texts.values())
+            for string, places in _equal(list(texts)):
+                where = [{"doc_id": doc, "start": start + k} for n, k in places for doc, start, single in rows[n] if single]
+                found.append((core, string, sum(len(rows[n]) for n, _ in places), where))
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int32())])))
+        columns = zip(*found) if found else [[]] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["core", "string", "n", "places"])
+
+
+def _repeated(parts: DataFrame) -> DataFrame:
+    """Repeated strings of single stretches as (doc_id, start, count), from the parts of all stretches.
+
+    Where all parts with one core are equal, they are repeated as a whole. The
+    strings of others are added up by task first and then dealt out one by one, so
+    a core that many texts share with different text around it is spread over all tasks.
+    """
+    text = F.xxhash64("rest")
+    cores = parts.groupBy("core").agg(F.count("*").alias("n"), (F.min(text) == F.max(text)).alias("alike")).where("n > 1").drop("n")
+    shared = stored(parts.join(stored(cores, "byte-cores"), "core"), "shared-byte-parts")
+    whole = shared.where("alike and single").select("doc_id", "start", (F.octet_length("rest") - (_STEP - 1)).alias("count"))
+    strings = shared.where("not alike").select("core", "doc_id", "start", "single", "rest")
+    strings = stored(strings.mapInArrow(_strings, "core long, string binary, n long, places array<struct<doc_id: long, start: int>>"), "byte-strings")
+    alone = F.flatten(F.collect_list(F.when(F.col("n") == 1, F.col("places"))))
+    others = strings.groupBy("core", "string").agg(F.sum("n").alias("n"), alone.alias("places")).where("n > 1")
+    places = strings.where("n > 1").select("places").union(others.select("places")).select(F.inline("places"))
+    return whole.union(places.withColumn("count", F.lit(1)))
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -164,9 +153,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = shared.where("alike").select("doc_id", "start", "count").union(twice.select("doc_id", "start", "count"))
     firsts = others.join(kinds, ["sample", "stretch"]).where(F.col("first") == place)
     open_ = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("sample", "start", "count", (F.col("n") == 1).alias("single"))).alias("open"))
-    pieces = docs.join(open_, "doc_id").select("doc_id", "text", "open").mapInArrow(lambda b: _pieces(b, length), "sample long, doc_id long, start int, count int, single boolean, piece binary")
-    ordered = pieces.repartition("sample").sortWithinPartitions("sample")
-    parts = ordered.mapInArrow(lambda b: _sort(b, length), "doc_id long, start int, count int")
+    parts = docs.join(open_, "doc_id").select("doc_id", "text", "open").mapInArrow(lambda b: _parts(b, length), "core long, doc_id long, start int, single boolean, rest binary")
+    parts = _repeated(stored(parts, "byte-parts"))
     return whole.union(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
 
 

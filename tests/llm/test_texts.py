@@ -53,6 +53,19 @@ def test_repeated_bytes_go(docs, rows):
         assert r.kept == bytes(b for k, b in enumerate(own) if k not in gone)
 
 
+def test_a_passage_with_different_text_around_it_is_spread(spark):
+    # Made-up texts: one passage in all of them, after and before few or many different bytes.
+    pick = random.Random(8)
+    passage = "".join(pick.choices("abcdefgh ", k=420))
+    texts = ["".join(pick.choices("xyz", k=90)) + passage + "".join(pick.choices("uvw", k=90)) for _ in range(300)]
+    seen = Counter(t[k : k + 200] for t in texts for k in range(len(t) - 199))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = byte_dedup.find_repeats(docs)
+    places = [(r.doc_id, start + k) for r in found.collect() for start, count in r.repeats for k in range(count)]
+    assert sorted(places) == [(n, k) for n, t in enumerate(texts) for k in range(len(t) - 199) if seen[t[k : k + 200]] > 1]
+    assert "hashpartitioning(sample" not in found._jdf.queryExecution().toString()  # else one task gets all the texts around it
+
+
 def test_suffix_order():
     pick = random.Random(1)
     for _ in range(500):
