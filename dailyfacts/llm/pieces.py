@@ -4,12 +4,14 @@ Words of equal length advance together through a Viterbi search. At each end
 position the hashes of all stretches that end there are looked up among the
 model's pieces; of those that byte-pair merging would really leave next to the
 piece before, the longest is kept as the back-pointer. For each prefix exactly
-one piece passes, so the path is the segmentation that merging gives.
+one piece passes, so the path is the segmentation that merging gives. A long word
+goes through the same search alone, block by block.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +31,9 @@ _NORMAL, _BYTE = 1, 6
 _NEVER = np.inf
 _PAIR_SLOTS = 1 << 22
 _KEY_SLOTS = 1 << 20
+#: Bytes from which on a word is searched by itself, and how many of them are looked up together.
+_LONG = 1 << 10
+_BLOCK = 1 << 16
 
 
 class Pieces(NamedTuple):
@@ -224,6 +229,45 @@ def _viterbi(text: np.ndarray, pieces: Pieces, stay_apart: _Verdicts) -> tuple[n
     return ids, many
 
 
+def _fitting(text: np.ndarray, pieces: Pieces) -> Iterator[tuple[int, int, int]]:
+    """Where each piece found in the text begins and ends, and its id, by end and then by length."""
+    for at in range(0, len(text), _BLOCK):
+        low = max(0, at - pieces.longest + 1)
+        values, found = ta._BYTE_VALUES[text[low : at + _BLOCK]], []
+        for length in range(1, min(len(values), pieces.longest) + 1):
+            keys = ta.hash_runs(values, length)
+            begin = np.flatnonzero(pieces.maybe[keys & np.uint64(_KEY_SLOTS - 1)])
+            place = np.minimum(np.searchsorted(pieces.keys, keys[begin]), len(pieces.keys) - 1)
+            fits = (pieces.keys[place] == keys[begin]) & (begin + low + length > at)
+            begin = begin[fits] + low
+            found.append(np.stack([begin, begin + length, pieces.ids[place[fits]]]))
+        begin, end, piece = np.concatenate(found, 1)
+        order = np.argsort(end, kind="stable")
+        yield from zip(begin[order].tolist(), end[order].tolist(), piece[order].tolist())
+
+
+def _long_word(text: np.ndarray, pieces: Pieces, stay_apart: _Verdicts) -> np.ndarray:
+    """What ``_viterbi`` finds, for one word of any length; its bytes if no pieces fit."""
+    last, known = array("i", [-1]) * (len(text) + 1), {}
+    for begin, end, piece in _fitting(text, pieces):
+        if begin:
+            pair = last[begin], piece
+            if pair[0] < 0:
+                continue
+            if pair not in known:
+                known[pair] = bool(stay_apart(*np.array(pair)[:, None])[0])
+            if not known[pair]:
+                continue
+        last[end] = piece
+    if last[-1] < 0:
+        return text.astype(np.int64) + pieces.bytes_from
+    ids, at = array("i"), len(text)
+    while at:
+        ids.append(last[at])
+        at -= int(pieces.length[last[at]])
+    return np.array(ids)[::-1]
+
+
 def _encoder(pieces: Pieces):
     stay_apart = _Verdicts(pieces)
 
@@ -232,6 +276,12 @@ def _encoder(pieces: Pieces):
         many, found = np.zeros(len(rows), np.int64), []
         for length in np.unique(size):
             own = np.flatnonzero(size == length)
+            if length > _LONG:
+                for k in own:
+                    ids = _long_word(words.data[start[k] : start[k] + length], pieces, stay_apart)
+                    many[k] = len(ids)
+                    found.append((np.array([k]), ids))
+                continue
             for part in np.array_split(own, len(own) * int(length) // (1 << 21) + 1):
                 text = words.data[start[part][:, None] + np.arange(length)]
                 ids, many[part] = _viterbi(text, pieces, stay_apart)

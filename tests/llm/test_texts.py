@@ -117,6 +117,18 @@ def test_pieces_are_the_librarys(docs, rows):
     assert dict(map(tuple, pieces.decode(encoded, model).collect())) == {doc: text or "" for doc, text, *_ in rows}
 
 
+def test_pieces_of_endless_words():
+    # Made-up texts without a place to cut them: rules, blanks, and mixtures of signs.
+    model = pieces.default_model()
+    library, arrays = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.read_model(model)
+    pick = random.Random(4)
+    texts = ["-" * 2_200_001, " " * 70_001 + "x", *("".join(pick.choices(signs, k=70_000)) for signs in ("-=", "ae ", "  -", "thein"))]
+    ids, first = pieces.CodeBook(pieces._encoder(arrays)).ids(pieces._units(pieces.pa.array(texts), arrays))
+    for text, a, b in zip(texts, first, first[1:]):
+        assert ids[a:b].tolist() == library.encode(text)
+    assert pieces.decode_ids(ids, first, arrays) == texts
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, rows, scratch):
     tokenizer = token_shards.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_shards.TOKENIZER))
     token_shards.write_shards(docs, tokenizer.to_str(), f"{scratch}/ids")
