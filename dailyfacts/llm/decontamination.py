@@ -9,7 +9,6 @@ are compared further.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -49,21 +48,12 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     (ids as text, distinct). Null text has no words. Items without an id mark
     words but aren't listed. Repeated rows count as they stand.
     """
-    passes = [
-        docs.select("doc_id", "text").mapInArrow(
-            lambda batches, index=index: _hits(batches, index.value),
-            "doc_id long, n_words long, hit_words array<int>, items array<string>",
-        )
-        for index in _indexes(items, window)
-    ]
-    if len(passes) == 1:
-        return passes[0]
-    found = reduce(DataFrame.union, passes)
-    return found.groupBy("doc_id").agg(
-        F.first("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
+    found, indexes = docs.select("doc_id", "text"), list(_indexes(items, window))
+    for k, index in enumerate(indexes, 1):
+        text = k < len(indexes)
+        kind = "doc_id long, n_words long, hit_words array<int>, items array<string>" + ", text string" * text
+        found = found.mapInArrow(lambda batches, index=index, text=text: _hits(batches, index.value, text), kind)
+    return found
 
 
 def drop_overlapping(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -146,11 +136,17 @@ def _clean(batches: Iterator[pa.RecordBatch], index: tuple[list[_Windows], np.nd
         yield batch.filter(pa.array(clean))
 
 
-def _hits(batches: Iterator[pa.RecordBatch], index: tuple[list[_Windows], np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _hits(batches: Iterator[pa.RecordBatch], index: tuple[list[_Windows], np.ndarray], text: bool) -> Iterator[pa.RecordBatch]:
+    """Each row's hits, with those that it brings from an earlier pass; its text too if another pass follows."""
     by_length, ids = index
     for batch in ta.portions(batches, "text"):
         words, doc, hit, pairs = _compare(batch["text"], by_length)
         named: list[set[str]] = [set() for _ in range(batch.num_rows)]
+        if "hit_words" in batch.schema.names:
+            earlier = batch["hit_words"]
+            row = np.repeat(np.arange(batch.num_rows), np.diff(earlier.offsets.to_numpy()))
+            hit = np.union1d(hit, words.first[row] + earlier.flatten().to_numpy())
+            named = [set(x) for x in batch["items"].to_pylist()]
         for row, item in pairs:
             if ids[item] is not None:
                 named[row].add(ids[item])
@@ -160,8 +156,9 @@ def _hits(batches: Iterator[pa.RecordBatch], index: tuple[list[_Windows], np.nda
                 pa.array(np.diff(words.first), pa.int64()),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(hit, words.first), pa.int32()), pa.array(hit - words.first[doc[hit]], pa.int32())),
                 pa.array([sorted(x) for x in named], pa.list_(pa.string())),
+                *([batch["text"]] if text else []),
             ],
-            ["doc_id", "n_words", "hit_words", "items"],
+            ["doc_id", "n_words", "hit_words", "items", *(["text"] if text else [])],
         )
 
 

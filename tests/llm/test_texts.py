@@ -86,6 +86,15 @@ def test_benchmark_passages_are_found_and_dropped(spark, docs, rows):
     assert decontamination.find_overlaps(docs, items.limit(0)).where(F.size("hit_words") > 0).count() == 0
 
 
+def test_rows_stand_alone_whatever_the_size_of_the_benchmark(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three"), (1, "four five"), (None, "one"), (None, "six"), (1, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one"), (2, "five"), (3, "two three"), (4, "five")], "item_id long, text string")
+    want = [(1, 0, [], []), (1, 2, [1], ["2", "4"]), (1, 3, [0, 1, 2], ["1", "3"]), (None, 1, [0], ["1"]), (None, 1, [], [])]
+    for size in (decontamination.BLOCK_BYTES, 4):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        assert sorted(map(tuple, decontamination.find_overlaps(docs, items).collect()), key=str) == want
+
+
 def test_near_fingerprints_are_grouped(spark):
     pick = random.Random(2)
     centre = [pick.getrandbits(64) for _ in range(20)]
