@@ -109,7 +109,7 @@ def prove(manifest: Manifest, wanted: DataFrame) -> DataFrame:
     """
     asked = wanted.select("tree", "place", "row")
     trees = manifest.partitions.join(asked.select("tree").distinct(), "tree").select(F.col("forest").alias("tree"), "place", F.struct("tree").alias("row"))
-    start = trees.select("tree", F.lit(0).cast("long").alias("place"), F.lit(manifest.root).alias("digest"), _no_steps().alias("path"), F.lit("").alias("subroot")).distinct()
+    start = manifest.upper[-1].select("tree", "place", "digest", _no_steps().alias("path"), F.lit("").alias("subroot"))
     tops = _descend(start, manifest.upper, trees)
     tops = tops.select("row.tree", F.lit(0).cast("long").alias("place"), "digest", "path", F.col("digest").alias("subroot"))
     return _descend(tops, manifest.records, asked).select("place", "row", "digest", "subroot", F.reverse("path").alias("path"))
