@@ -17,7 +17,7 @@ from dailyfacts.operators import dimension as dim_ops
 from dailyfacts.operators import ledger as ledger_ops
 from dailyfacts.operators import reports
 from dailyfacts.operators.reconcile import merge_slices
-from dailyfacts.plans import pipelines
+from dailyfacts.plans import corrections, pipelines
 from dailyfacts.plans.pipelines import Layout
 from dailyfacts.sources import hourly, responses, storage
 
@@ -116,6 +116,16 @@ def backfill_late_days(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.backfill_with_late_days(spark, _slices(spark, root), _meta(spark, root), layout)
 
 
+def correct_relanded_days(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every slice's first landing, then the later ones, which replace it in every dataset."""
+    layout = _layout(spark, "correct")
+    slices = corrections.with_slice(_slices(spark, root))
+    first = slices.groupBy("dt", "slice").agg(F.min("landed_at").alias("landed_at"))
+    for kind in ("left_semi", "left_anti"):
+        corrections.apply_landings(spark, layout, slices.join(first, ["dt", "slice", "landed_at"], kind), _meta(spark, root))
+    return pipelines.read_enriched(spark, layout)
+
+
 def create_or_append_meta(spark: SparkSession, root: str) -> DataFrame:
     """Build the second dimension from enriched days: create it from the first half, then append the rest."""
     layout = _layout(spark, "meta2")

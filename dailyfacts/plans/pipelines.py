@@ -29,6 +29,8 @@ from dailyfacts.sources import api, storage
 from dailyfacts.sources import responses as resp
 
 ENRICHED_PARTITIONS = ("dt", "multiMovieYn", "repNationCd")
+#: A folder's name can't tell an empty text from null, so the enriched rows hold their attributes as data too.
+ATTRIBUTES_FIELD = T.StructField("attributes", T.StructType([f for f in schemas.MERGED if f.name in schemas.ATTRIBUTES]))
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,18 @@ class Layout:
     def raw(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def landed(self) -> str:
+        return f"{self.root}/landed"
+
+    @property
+    def slices(self) -> str:
+        return f"{self.root}/slices"
+
+    @property
+    def support(self) -> str:
+        return f"{self.root}/support"
+
     @property
     def merged(self) -> str:
         return f"{self.root}/merged"
@@ -70,7 +84,7 @@ class Layout:
         return f"{self.root}/ledger"
 
 
-def _days_of(df: DataFrame, day_col: str = "dt") -> list[str]:
+def days_of(df: DataFrame, day_col: str = "dt") -> list[str]:
     """The distinct day keys of ``df``; only these keys reach the driver."""
     return sorted(r[0] for r in df.select(day_col).distinct().collect())
 
@@ -100,7 +114,7 @@ def ingest_days(
         days = sorted(set(days))
         responses = responses.where(F.col("dt").isin(days))
     else:
-        days = _days_of(responses)
+        days = days_of(responses)
     ledger.start("raw", days)
     fields = schema.fieldNames() if schema else resp.RECORD_FIELDS
     parsed = resp.validate_attempts(responses, path, fields).select(*ATTEMPT_COLUMNS)
@@ -144,7 +158,9 @@ def read_merged(spark: SparkSession, layout: Layout, days: Iterable[str] | None
 
 
 def read_enriched(spark: SparkSession, layout: Layout) -> DataFrame:
-    return storage.read_dataset(spark, layout.enriched, schemas.MERGED).select(*schemas.MERGED_COLUMNS)
+    rows = storage.read_dataset(spark, layout.enriched, T.StructType([*schemas.MERGED, ATTRIBUTES_FIELD]))
+    exact = [F.col("attributes").getField(c).alias(c) if c in schemas.ATTRIBUTES else F.col(c) for c in schemas.MERGED_COLUMNS]
+    return rows.select(*exact)
 
 
 # -- dimension and enrichment ----------------------------------------------
@@ -167,7 +183,7 @@ def publish_enriched(spark: SparkSession, layout: Layout, merged: DataFrame, dim
     """Enrich the named merged days as of each day and replace them, partitioned by day and both attributes."""
     ledger = storage.Ledger(spark, layout.ledger)
     ledger.start("enriched", days)
-    enriched = dim_ops.enrich_as_of(merged.where(F.col("dt").isin(list(days))), dim)
+    enriched = dim_ops.enrich_as_of(merged.where(F.col("dt").isin(list(days))), dim).withColumn("attributes", F.struct(*schemas.ATTRIBUTES))
     ledger.done("enriched", storage.replace_partitions(spark, enriched, layout.enriched, ENRICHED_PARTITIONS, days))
     return list(days)
 
@@ -183,13 +199,13 @@ def days_reached(spark: SparkSession, layout: Layout, dim: DataFrame, days: Sequ
     merged = storage.read_day_range(spark, layout.merged, schemas.MERGED, min(days), "99999999")
     learned = dim.select("movieCd", *(F.col(f"{a}_since").isin(list(days)).alias(f"_{a}") for a in schemas.ATTRIBUTES))
     gaps = reduce(or_, (F.col(a).isNull() & F.col(f"_{a}") for a in schemas.ATTRIBUTES))
-    return _days_of(merged.join(enriched, "dt", "left_semi").join(learned, "movieCd").where(gaps))
+    return days_of(merged.join(enriched, "dt", "left_semi").join(learned, "movieCd").where(gaps))
 
 
 def ready_to_enrich(spark: SparkSession, layout: Layout) -> list[str]:
     """Days whose merged output is complete and whose enriched output is missing or older."""
     ledger = storage.Ledger(spark, layout.ledger).read()
-    return _days_of(due_days(ledger, "merged", "enriched", "merged_at", "enriched_at"))
+    return days_of(due_days(ledger, "merged", "enriched", "merged_at", "enriched_at"))
 
 
 def refresh_and_enrich(
@@ -243,17 +259,20 @@ def merge_and_enrich(
     ledger = storage.Ledger(spark, layout.ledger)
     chunks = [days[i:i + chunk_days] for i in range(0, len(days), chunk_days)] if chunk_days else [days]
     for chunk in chunks:
-        merged_done = set(_days_of(ledger.complete_days("merged")))
+        merged_done = set(days_of(ledger.complete_days("merged")))
         to_merge = [d for d in chunk if d not in merged_done]
         if to_merge:
             merge_days(spark, slices, layout, to_merge)
-        enriched_done = set(_days_of(ledger.complete_days("enriched")))
+        enriched_done = set(days_of(ledger.complete_days("enriched")))
         to_enrich = [d for d in chunk if d not in enriched_done or d in to_merge]
         if to_enrich:
             refresh_and_enrich(spark, layout, prior, to_enrich)
     return read_enriched(spark, layout)
 
 
+BEFORE_ALL_DAYS = "00000000"
+
+
 def dimension_history(prior: DataFrame | None, merged: DataFrame) -> DataFrame:
     """The dimension version after each day, as a change history keyed by ``version_day``.
 
@@ -261,7 +280,8 @@ def dimension_history(prior: DataFrame | None, merged: DataFrame) -> DataFrame:
     seen and on the day each attribute first gets a dated value; the row of
     each such day is the dimension as it stood after that day. The version
     after any day ``D`` is, per movie, its latest history row with
-    ``version_day <= D`` (see :func:`dimension_version`).
+    ``version_day <= D`` (see :func:`dimension_version`). The prior dimension
+    is the first version, under ``BEFORE_ALL_DAYS``, so the history is complete.
     """
     final = dim_ops.upsert_dimension(prior, merged)
     change_days = (
@@ -269,7 +289,8 @@ def dimension_history(prior: DataFrame | None, merged: DataFrame) -> DataFrame:
         .agg(F.min("dt").alias("_first"), *[F.min(F.when(F.col(a).isNotNull(), F.col("dt"))).alias(f"_{a}") for a in schemas.ATTRIBUTES])
         .select("movieCd", F.explode(F.array_distinct(F.array_compact(F.array("_first", *[f"_{a}" for a in schemas.ATTRIBUTES])))).alias("version_day"))
     )
-    prior_side = (prior if prior is not None else dim_ops.empty_dimension(merged.sparkSession)).select(
+    prior = prior if prior is not None else dim_ops.empty_dimension(merged.sparkSession)
+    prior_side = prior.select(
         F.col("movieCd").alias("_pm"), *[F.col(c).alias(f"_p_{c}") for c in schemas.DIMENSION.fieldNames()[1:]]
     )
     rows = change_days.join(final, "movieCd").join(prior_side, F.col("movieCd") == F.col("_pm"), "left")
@@ -280,18 +301,15 @@ def dimension_history(prior: DataFrame | None, merged: DataFrame) -> DataFrame:
             F.when(known, F.col(a)).otherwise(F.col(f"_p_{a}")).alias(a),
             F.when(known, F.col(f"{a}_since")).otherwise(F.col(f"_p_{a}_since")).alias(f"{a}_since"),
         ]
-    return rows.select(*cols)
+    first = prior.select(F.lit(BEFORE_ALL_DAYS).alias("version_day"), *schemas.DIMENSION.fieldNames())
+    return first.unionByName(rows.select(*cols))
 
 
-def dimension_version(history: DataFrame, prior: DataFrame | None, day: str) -> DataFrame:
+def dimension_version(history: DataFrame, day: str) -> DataFrame:
     """The dimension as it stood after folding in every day up to ``day``, from a change history."""
     upto = history.where(F.col("version_day") <= F.lit(day))
     latest = upto.groupBy("movieCd").agg(F.max_by(F.struct(*schemas.DIMENSION.fieldNames()[1:]), F.col("version_day")).alias("_r"))
-    current = latest.select("movieCd", "_r.*")
-    if prior is None:
-        return current
-    untouched = prior.join(current.select("movieCd"), "movieCd", "left_anti")
-    return current.unionByName(untouched)
+    return latest.select("movieCd", "_r.*")
 
 
 def enrich_day_by_day(spark: SparkSession, merged: DataFrame, prior: DataFrame | None, layout: Layout) -> DataFrame:
@@ -303,13 +321,9 @@ def enrich_day_by_day(spark: SparkSession, merged: DataFrame, prior: DataFrame |
     :func:`refresh_and_enrich` over all days.
     """
     history = dimension_history(prior, merged)
-    days = _days_of(merged)
-    storage.replace_partitions(spark, history, f"{layout.root}/dimension_history", ["version_day"], days, day_col="version_day")
-    ledger = storage.Ledger(spark, layout.ledger)
-    ledger.start("enriched", days)
-    dim = dim_ops.upsert_dimension(prior, merged)
-    filled = dim_ops.enrich_as_of(merged, dim)
-    ledger.done("enriched", storage.replace_partitions(spark, filled, layout.enriched, ENRICHED_PARTITIONS, days))
+    days = days_of(merged)
+    storage.replace_partitions(spark, history, f"{layout.root}/dimension_history", ["version_day"], [BEFORE_ALL_DAYS, *days], day_col="version_day")
+    publish_enriched(spark, layout, merged, dim_ops.upsert_dimension(prior, merged), days)
     return read_enriched(spark, layout)
 
 
@@ -329,11 +343,11 @@ def backfill_with_late_days(spark: SparkSession, slices: DataFrame, prior: DataF
     """
     late = is_late()
     on_time = slices.where(~late)
-    days_one = _days_of(on_time)
+    days_one = days_of(on_time)
     merge_days(spark, on_time, layout, days_one)
     refresh_and_enrich(spark, layout, prior, days_one)
 
-    affected = _days_of(slices.where(late))
+    affected = days_of(slices.where(late))
     if affected:
         merge_days(spark, slices, layout, affected)
         refresh_and_enrich(spark, layout, prior, affected)

@@ -78,6 +78,17 @@ MOVIE_DIMENSION = WITH_DIMENSION + "SELECT * FROM dimension"
 
 ENRICHED_DAYS = WITH_ENRICHED + "SELECT * FROM enriched"
 
+_LATEST_LANDINGS = """(
+        SELECT * FROM boxoffice_slices
+        QUALIFY landed_at = max(landed_at) OVER (PARTITION BY dt, multiMovieYn, repNationCd)
+      )"""
+
+CORRECTED_DAYS = f"""
+WITH merged AS ({merged_ranking_from(_LATEST_LANDINGS)}),
+dimension AS ({dimension_from('merged', 'movie_meta')}),
+enriched AS ({ENRICHED_AS_OF})
+SELECT * FROM enriched"""
+
 DIMENSION_AS_OF_JUNE_END = (
     "WITH all_merged AS (" + MERGED + "),\n"
     "merged AS (SELECT * FROM all_merged WHERE dt <= '20240630'),\n"

@@ -50,7 +50,7 @@ def unquote(field: Column) -> Column:
 
 
 def _integer(text: Column) -> Column:
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def hour_columns(file_path: Column) -> dict[str, Column]:

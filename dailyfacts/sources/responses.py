@@ -84,12 +84,12 @@ def chosen_attempts(validated: DataFrame) -> DataFrame:
 
 def _integer(text: Column) -> Column:
     """Base-10 integer text as a long; anything else (``""``, ``"-"``, missing) is null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def _decimal(text: Column) -> Column:
     """Decimal number text as a double; anything else is null."""
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
 
 
 def parse_records(attempts: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def stream_ingest(spark: SparkSession, source: str, layout: Layout, checkpoint:
 def stream_merge(spark: SparkSession, source: str, layout: Layout, checkpoint: str, files_per_batch: int = 1) -> None:
     """Merge days as slice landings arrive; a day touched by a landing is merged again from all its rows."""
     stream = spark.readStream.schema(schemas.SLICES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    landed = f"{layout.root}/landed"
+    landed = layout.landed
 
     def batch(df: DataFrame, batch_id: int) -> None:
         days = _touched_days(df)
@@ -137,7 +137,7 @@ def stream_refresh(
     dimension row changed; earlier days cannot change.
     """
     stream = spark.readStream.schema(schemas.SLICES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    landed = f"{layout.root}/landed"
+    landed = layout.landed
 
     def batch(df: DataFrame, batch_id: int) -> None:
         days = _touched_days(df)

@@ -70,7 +70,7 @@ def test_change_history_gives_every_days_version(spark):
     history = dimension_history(prior, merged)
     for day in ["20240101", "20240102", "20240103"]:
         expected = dim.upsert_dimension(prior, merged.where(F.col("dt") <= day))
-        assert rows(dimension_version(history, prior, day)) == rows(expected)
+        assert rows(dimension_version(history, day)) == rows(expected)
 
 
 def test_slice_columns_and_attribute_selection(spark):

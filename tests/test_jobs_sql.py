@@ -35,6 +35,7 @@ CASES = [
     (jobs.read_days_range, sql.SLICES_OF_MARCH),
     (jobs.read_mixed_layout_day, sql.ALL_SLICES),
     (jobs.publish_enriched_days, sql.ENRICHED_DAYS),
+    (jobs.correct_relanded_days, sql.CORRECTED_DAYS),
     (jobs.backfill_full_span, sql.FULL_BACKFILL),
 ]
 
