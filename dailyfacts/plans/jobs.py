@@ -17,7 +17,7 @@ from dailyfacts.operators import dimension as dim_ops
 from dailyfacts.operators import ledger as ledger_ops
 from dailyfacts.operators import reports
 from dailyfacts.operators.reconcile import merge_slices
-from dailyfacts.plans import corrections, pipelines
+from dailyfacts.plans import corrections, hourly_totals, pipelines
 from dailyfacts.plans.pipelines import Layout
 from dailyfacts.sources import hourly, responses, storage
 
@@ -168,15 +168,23 @@ def land_hourly_partitions(spark: SparkSession, root: str) -> DataFrame:
 def hourly_csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Parse the landed hourly CSV lines, quarantine rejects, write by local hour and read back."""
     base = session.new_run_dir(spark, "csv")
-    lines = tables.load(spark, root, "hourly_csv_lines")
-    classified = hourly.classify_lines(lines)
-    rows = hourly.with_hour_partitions(hourly.typed_rows(classified))
+    hourly.parsed_lines(tables.load(spark, root, "hourly_csv_lines")).write.parquet(f"{base}/parsed")
+    parsed = spark.read.schema(hourly_totals.LINES).parquet(f"{base}/parsed")
+    rows = hourly.with_hour_partitions(parsed.where("reason is null").drop("reason"))
     hourly.write_hourly(spark, rows, f"{base}/rows")
-    classified.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason").write.parquet(f"{base}/quarantine")
+    rejected = parsed.where(F.col("reason") != hourly.FILE_HEADER)
+    rejected.select("file_path", "line_no", "reason").write.parquet(f"{base}/quarantine")
     back = spark.read.schema(schemas.HOURLY_ROWS).parquet(f"{base}/rows")
     return back.select(*[f.name for f in schemas.HOURLY_ROWS.fields])
 
 
+def hourly_load_and_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed hourly CSV files as Parquet and total the lines, ids and values of each local hour."""
+    base = session.new_run_dir(spark, "hourly-totals")
+    hourly_totals.load_files(spark, tables.load(spark, root, "hourly_csv_lines"), base)
+    return hourly_totals.totals(spark, base)
+
+
 def hourly_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every landed hourly CSV line that is not a usable data row, with the reason."""
     return hourly.rejected_lines(tables.load(spark, root, "hourly_csv_lines"))

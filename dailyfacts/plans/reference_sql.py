@@ -368,6 +368,21 @@ SELECT file_path, line_no, hour_key,
        CASE WHEN regexp_full_match(value_t, '[+-]?[0-9]+') THEN TRY_CAST(value_t AS BIGINT) END AS value
 FROM unquoted"""
 
+HOURLY_TOTALS = f"""
+WITH accepted AS ({HOURLY_ROWS}),
+rejects AS ({HOURLY_LINE_REJECTS}),
+files AS (
+  SELECT DISTINCT file_path, regexp_replace(regexp_extract(file_path, '\\d{{4}}/\\d\\d/\\d\\d/\\d\\d/'), '/', '', 'g') AS hour_key
+  FROM hourly_csv_lines
+)
+SELECT hour_key,
+       (SELECT count(*) FROM accepted a WHERE a.hour_key = f.hour_key) AS rows,
+       (SELECT count(*) FROM rejects r JOIN files USING (file_path) WHERE files.hour_key = f.hour_key) AS rejected,
+       (SELECT count(DISTINCT id) FROM accepted a WHERE a.hour_key = f.hour_key) AS ids,
+       (SELECT count(value) FROM accepted a WHERE a.hour_key = f.hour_key) AS filled,
+       (SELECT CAST(sum(value) AS BIGINT) FROM accepted a WHERE a.hour_key = f.hour_key) AS total
+FROM (SELECT DISTINCT hour_key FROM files) f"""
+
 SLICES_OF_MARCH = "SELECT * FROM boxoffice_slices WHERE dt BETWEEN '20240301' AND '20240331'"
 
 ALL_SLICES = "SELECT * FROM boxoffice_slices"

@@ -29,6 +29,7 @@ from dailyfacts.sources import storage
 
 HOUR_PARTS = ("year", "month", "day", "hour")
 PATH_HOUR = r"(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]*$"
+FILE_HEADER = "file header"
 FIELD = r',((?:"[^"]*+(?:"|$)|[^,"]++)*+)'  # possessive: a long field takes no stack
 
 
@@ -122,15 +123,28 @@ def parse_lines(lines: DataFrame, integer_columns: Sequence[str] = ("id", "value
 
 def typed_rows(classified: DataFrame, integer_columns: Sequence[str] = ("id", "value"), text_columns: Sequence[str] = ("name",)) -> DataFrame:
     """Typed rows of the accepted lines of :func:`classify_headed`."""
-    ok = classified.where(F.col("reason").isNull())
+    return typed_lines(classified.where(F.col("reason").isNull()), integer_columns, text_columns).drop("reason")
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line of each file: accepted ones typed, others empty with their ``reason``, :data:`FILE_HEADER` for the first."""
+    parsed = typed_lines(classify_lines(lines))
+    first = lines.where("line_no = 1").select("file_path", "line_no", hour_columns(F.col("file_path"))["hour_key"].alias("hour_key"), F.lit(FILE_HEADER).alias("reason"))
+    return parsed.unionByName(first, allowMissingColumns=True)
+
+
+def typed_lines(classified: DataFrame, integer_columns: Sequence[str] = ("id", "value"), text_columns: Sequence[str] = ("name",)) -> DataFrame:
+    """The lines of :func:`classify_headed` with their ``reason`` and typed fields, which are null in rejected ones."""
+    ok = F.col("reason").isNull()
     values = {c: _integer(_field(c, F.col("fields"), F.col("header_fields"))) for c in integer_columns}
     values.update({c: _field(c, F.col("fields"), F.col("header_fields")) for c in text_columns})
     ordered = [c for c in ("id", "name", "value") if c in values] + [c for c in values if c not in ("id", "name", "value")]
-    return ok.select(
+    return classified.select(
         "file_path",
         "line_no",
         hour_columns(F.col("file_path"))["hour_key"].alias("hour_key"),
-        *[values[c].alias(c) for c in ordered],
+        *[F.when(ok, values[c]).alias(c) for c in ordered],
+        "reason",
     )
 
 

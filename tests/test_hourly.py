@@ -1,4 +1,5 @@
 from dailyfacts.schemas import HOURLY_LINES
+from dailyfacts.plans import hourly_totals
 from dailyfacts.sources import hourly
 
 # Made-up landing lines for the test, with a byte-order mark, carriage returns,
@@ -40,3 +41,29 @@ def test_whole_files_round_trip(spark):
     assert lines == [("2025/03/12/00/a.csv", 1, "﻿id,name,value\r"), ("2025/03/12/00/a.csv", 2, "1,a,2\r"), ("2025/03/12/00/a.csv", 3, "")]
     headed = hourly.classify_headed(hourly.headed_lines_of_files(files))
     assert sorted((r.line_no, r.reason) for r in headed.collect()) == [(2, None), (3, "empty")]
+
+
+def test_numbers_end_with_their_last_digit(spark):
+    lines = [("2025/03/12/00/a.csv", 1, "id,value"), ("2025/03/12/00/a.csv", 2, "1,12\r\r"), ("2025/03/12/00/a.csv", 3, "2,12\r")]
+    assert sorted((r.id, r.value) for r in hourly.parse_lines(spark.createDataFrame(lines, HOURLY_LINES)).collect()) == [(1, None), (2, 12)]
+
+
+def test_hourly_totals_count_each_file_once(spark, scratch):
+    def load(*files):
+        rows = [(path, n, line) for path, text in files for n, line in enumerate(text.split("\n"), 1)]
+        hourly_totals.load_files(spark, spark.createDataFrame(rows, HOURLY_LINES), scratch)
+
+    def totals():
+        return {r.hour_key: tuple(r)[1:] for r in hourly_totals.totals(spark, scratch).collect()}
+
+    first = ("2025/03/12/00/a.csv", "id,name,value\n1,x,10\n1,x,10\n2,y,n/a\n3")
+    load(first, ("2025/03/12/01/a.csv", "id,name,value"))
+    assert totals() == {"2025031200": (3, 1, 2, 2, 20), "2025031201": (0, 0, 0, 0, None)}
+    load(first)
+    load(("2025/03/12/00/late.csv", f"value,id\n{2**63 - 21},2\n5,\n"))
+    assert totals()["2025031200"] == (5, 2, 2, 4, None)
+    load(("2025/03/12/00/late.csv", "value,id\n7,4"))
+    assert totals()["2025031200"] == (4, 1, 3, 3, 27)
+    load(("2025/03/12/00/a.csv", "id,name,value"))
+    assert totals()["2025031200"] == (1, 0, 1, 1, 7)
+    assert [r.id for r in hourly_totals.accepted_rows(spark, scratch).collect()] == [4]

@@ -31,6 +31,7 @@ CASES = [
     (jobs.neighbour_keys, sql.NEIGHBOUR_KEYS),
     (jobs.land_hourly_partitions, sql.LANDED_HOURS),
     (jobs.hourly_csv_to_parquet, sql.HOURLY_ROWS),
+    (jobs.hourly_load_and_aggregate, sql.HOURLY_TOTALS),
     (jobs.hourly_line_rejects, sql.HOURLY_LINE_REJECTS),
     (jobs.read_days_range, sql.SLICES_OF_MARCH),
     (jobs.read_mixed_layout_day, sql.ALL_SLICES),
