@@ -55,6 +55,10 @@ class Layout:
     def landed(self) -> str:
         return f"{self.root}/landed"
 
+    @property
+    def batches(self) -> str:
+        return f"{self.root}/batches"
+
     @property
     def slices(self) -> str:
         return f"{self.root}/slices"

@@ -18,6 +18,8 @@ written with the exactly-once Parquet file sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,6 +130,7 @@ def stream_refresh(
     checkpoint: str,
     prior: DataFrame | None,
     files_per_batch: int = 1,
+    after_batch: Callable[[int], None] | None = None,
 ) -> None:
     """The follow-on job as a stream: as slices land, re-merge their days, fold them in, and re-publish.
 
@@ -135,6 +138,10 @@ def stream_refresh(
     ``D``, which can fill gaps on later days, so the touched days are enriched
     again together with every later day holding a gap for a movie whose
     dimension row changed; earlier days cannot change.
+
+    After its last write each batch is recorded in ``layout.batches`` and
+    passed to ``after_batch``; only then does the checkpoint count it as done.
+    A batch that is stopped before that is run again, and has two records.
     """
     stream = spark.readStream.schema(schemas.SLICES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     landed = layout.landed
@@ -147,6 +154,10 @@ def stream_refresh(
         rows = storage.read_days(spark, landed, _with_batch(schemas.SLICES), days)
         pipelines.merge_days(spark, rows, layout, days)
         pipelines.refresh_and_enrich(spark, layout, prior, days)
+        written = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.current_timestamp().alias("written_at"))
+        written.write.mode("append").parquet(layout.batches)
+        if after_batch:
+            after_batch(batch_id)
 
     _drain(stream, batch, checkpoint)
 

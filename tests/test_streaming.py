@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from dailyfacts import schemas
 from dailyfacts.operators.reconcile import merge_slices
 from dailyfacts.plans import pipelines
@@ -35,6 +38,30 @@ def test_stream_refresh_equals_batch(spark, scratch):
     assert merged_rows(pipelines.read_enriched(spark, layout)) == merged_rows(pipelines.read_enriched(spark, batch))
 
 
+def test_a_batch_lost_before_its_commit_is_run_again(spark, scratch):
+    source, layout, checkpoint = f"{scratch}/source", Layout(f"{scratch}/out"), f"{scratch}/checkpoint"
+    days = sorted({r[0] for r in RAW})
+
+    def stop(batch):
+        if batch == 1:
+            raise InterruptedError("planned stop")
+
+    for day in reversed(days):
+        raw_frame(spark, [r for r in RAW if r[0] == day]).coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(StreamingQueryException, match="planned stop"):
+        incremental.stream_refresh(spark, source, layout, checkpoint, None, after_batch=stop)
+    at_stop = merged_rows(pipelines.read_enriched(spark, layout))
+    seen = []
+    incremental.stream_refresh(spark, source, layout, checkpoint, None, after_batch=lambda n: seen.append((n, merged_rows(pipelines.read_enriched(spark, layout)))))
+    assert seen[0] == (1, at_stop) and [n for n, _ in seen] == list(range(1, len(days)))
+    assert sorted(r.batch for r in spark.read.parquet(layout.batches).collect()) == sorted([*range(len(days)), 1])
+    batch = Layout(f"{scratch}/batch")
+    pipelines.merge_days(spark, raw_frame(spark, RAW), batch, days)
+    pipelines.refresh_and_enrich(spark, batch, None, days)
+    assert merged_rows(pipelines.read_enriched(spark, layout)) == merged_rows(pipelines.read_enriched(spark, batch))
+    assert pipelines.ready_to_enrich(spark, layout) == []
+
+
 def test_stream_ingest_ignores_an_older_attempt_arriving_late(spark, scratch):
     import datetime as dt
     import json
