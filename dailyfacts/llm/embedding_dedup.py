@@ -3,11 +3,14 @@
 Every vector is looked up in every shard's graph. The beam of a search grows
 until vectors below the threshold are in it, and for all searches of a shard
 until a sample of them finds what a full comparison does. Equal vectors are
-looked up once. The number of searches grows as vectors times shards.
+looked up once. There are as many shards as give each core a pair of them, and
+more only where a graph would get too large for a task. So the work grows with
+the vectors, and with the root of the cluster.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 
@@ -22,11 +25,16 @@ from dailyfacts.llm.storage import stored
 from dailyfacts.tables import load
 
 THRESHOLD = 0.95
-SHARD = 8192
+#: Vectors in a graph, at most.
+SHARD = 100_000
 BEAM = 32
-AUDITED = 256
+AUDITED = 2048
 RECALL = 0.99
+#: Neighbours up to which a search is widened.
+WIDEST = 128
 _AT_ONCE = 512
+#: Vectors compared at a time, times those they're compared with.
+_COMPARED = 1 << 22
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,66 +55,85 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([data], pa.binary())], ["shard", "data"])
 
 
-def _links(queries: np.ndarray, vectors: np.ndarray, graph: SmallWorld, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and vector with at least this cosine, as far as searches find them."""
+def _links(queries: np.ndarray, vectors: np.ndarray, graph: SmallWorld, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of query and vector with at least this cosine, as far as searches find them, and the queries left over.
+
+    Left over are those with about ``WIDEST`` vectors that near, or all if no beam
+    up to that passes the audit: that a sample's links are found.
+    """
     near = queries.astype(np.float32)
     loose = threshold - 1e-4
     sample = np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))
-    alike = near[sample] @ graph.vectors.T
-    alike = alike >= np.minimum(loose, alike.max(1, keepdims=True))  # each one's nearest, at least
+    alike = near[sample] @ graph.vectors.T >= loose
+    linked = (alike.sum(1) > 0) & (alike.sum(1) < WIDEST)
+    truth = np.zeros((linked.sum(), len(vectors) + 1), bool)
+    truth[:, graph.order] = alike[linked]
     beam = BEAM
-    while True:
-        rows, _ = graph.search(near[sample], beam)
-        truth = np.zeros((len(sample), len(vectors) + 1), bool)
-        truth[:, graph.order] = alike
-        hit = np.take_along_axis(truth, rows, 1).sum()
-        if beam >= len(vectors) or hit >= RECALL * truth.sum():
-            break
+    while len(truth) and np.take_along_axis(truth, graph.search(near[sample[linked]], beam)[0], 1).sum() < RECALL * truth.sum():
         beam *= 2
+        if beam > WIDEST:
+            none = np.zeros(0, np.int64)
+            return none, none, np.arange(len(queries))
     found, left = [], np.arange(len(queries))
-    while len(left):
+    while len(left) and beam <= WIDEST:
         more = []
         for part in np.array_split(left, len(left) * beam // (_AT_ONCE * BEAM) + 1):
             rows, alike = graph.search(near[part], beam)
             full = (alike[:, -1] >= loose) & (beam < len(vectors))
             keep = (alike >= loose) & ~full[:, None]
-            found.append(np.stack([np.broadcast_to(part[:, None], rows.shape)[keep], rows[keep]]))
+            a, b = np.broadcast_to(part[:, None], rows.shape)[keep], rows[keep]
+            same = np.einsum("nd,nd->n", queries[a], vectors[b]) >= threshold
+            found.append(np.stack([a[same], b[same]]))
             more.append(part[full])
         left, beam = np.concatenate(more), beam * 2
-    a, b = np.concatenate(found, 1)
-    same = np.einsum("nd,nd->n", queries[a], vectors[b]) >= threshold
-    return a[same], b[same]
+    return *np.concatenate(found, 1), left
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each linked vector of two shards: how many vectors it's linked with there, and one link that leads to the smallest."""
+    """For each linked vector of two shards: how many vectors it's linked with there, and the smallest one it can reach.
+
+    A vector in a crowd is compared with the whole other shard, block by block,
+    and only its number of links and its group are kept.
+    """
     for batch in batches:
         for left, right in zip(batch["data"], batch["other_data"]):
             ids, many, queries, _ = pickle.loads(left.as_py())
             other_ids, other_many, vectors, graph = pickle.loads(right.as_py())
-            a, b = _links(queries, vectors, graph, threshold)
-            if ids[0] == other_ids[0]:
-                a, b = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-            # each vector keeps the link to its smallest neighbour, and each neighbour so left out its own
-            nodes = np.r_[ids[a], other_ids[b]]
-            ends, n = np.r_[other_ids[b], ids[a]], np.r_[other_many[b], many[a]]
-            order = np.lexsort((ends, nodes))
-            nodes, ends, n = nodes[order], ends[order], n[order]
-            new = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]][: len(nodes)])
-            total = np.add.reduceat(n, new) if len(new) else n
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[new]), pa.array(_tops(nodes, ends, nodes[new])), pa.array(total)], ["a", "b", "n"])
-
-
-def _tops(a: np.ndarray, b: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The smallest node that each of ``nodes`` (ascending) reaches by these links, which hold both directions."""
-    a, b, top = np.searchsorted(nodes, a), np.searchsorted(nodes, b), np.arange(len(nodes))
+            own = ids[0] == other_ids[0]
+            nodes = ids if own else np.sort(np.r_[ids, other_ids])
+            at, other_at = np.searchsorted(nodes, ids), np.searchsorted(nodes, other_ids)
+            total, top = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+            a, b, crowded = _links(queries, vectors, graph, threshold)
+            alone = np.ones(len(vectors), bool)  # whose links with crowded ones aren't counted from their own side
+            if own:
+                alone[crowded] = False
+                a, b = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, (a != b) & alone[b]], axis=1)
+            np.add.at(total, at[a], other_many[b])
+            np.add.at(total, other_at[b], many[a])
+            _join(top, at[a], other_at[b])
+            for part in np.array_split(crowded, len(crowded) * len(vectors) // _COMPARED + 1):
+                linked = queries[part] @ vectors.T >= threshold
+                if own:
+                    linked[np.arange(len(part)), part] = False
+                total[at[part]] += linked @ other_many
+                total[other_at[alone]] += many[part] @ linked[:, alone]
+                row, column = np.nonzero(linked)
+                _join(top, at[part[row]], other_at[column])
+            linked = total > 0
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[top[linked]]), pa.array(total[linked])], ["a", "b", "n"])
+
+
+def _join(top: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Let each a and b, and all that had the same ``top`` as either, share the smaller top."""
     while True:
-        least = top.copy()
-        np.minimum.at(least, a, top[b])
-        least = least[least]
-        if (least == top).all():
-            return nodes[top]
-        top = least
+        one, other = top[a], top[b]
+        apart = one != other
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(top, np.maximum(one, other)[apart], np.minimum(one, other)[apart])
+        while (top[top] != top).any():
+            top[:] = top[top]
 
 
 def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, shard: int = SHARD) -> DataFrame:
@@ -123,9 +150,9 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, shard: int =
     known = vectors.where(sound & F.col("vec_id").isNotNull()).select("vec_id", key.alias("embedding"))
     distinct = stored(known.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "vectors")
     sizes = distinct.groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()
-    links = None
+    links, cores = None, vectors.sparkSession.sparkContext.defaultParallelism
     for size, count in sizes:
-        shards = -(-count // shard)
+        shards = max(math.isqrt(2 * cores), -(-count // shard))
         own = distinct.where(F.size("embedding") == size).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
         graphs = stored(own.repartition(shards, "shard").mapInArrow(_build, "shard int, data binary"), "graphs")
         others = graphs.select(F.explode(F.sequence("shard", F.lit(shards - 1))).alias("other"), "data")
