@@ -50,6 +50,7 @@ class Pieces(NamedTuple):
     pairs: np.ndarray  # sorted left * size + right of all that can be merged
     merged_at: np.ndarray  # and when
     joined: np.ndarray  # which pairs of characters some piece holds, by a hash
+    characters: np.ndarray  # sorted numbers of the characters that are pieces
     bytes_from: int  # id of the piece for byte 0
     data: np.ndarray
     start: np.ndarray
@@ -82,6 +83,8 @@ def read_model(model: bytes) -> Pieces:
     joined = np.zeros(_PAIR_SLOTS, bool)
     for text in ids:
         joined[_pair_slots(_characters(np.frombuffer(text.encode(), np.uint8))[1])] = True
+    single = "".join(text for text in ids if len(text) == 1)
+    characters = np.sort(_characters(np.frombuffer(single.encode(), np.uint8))[1])
     texts = [b"" for _ in range(size)]
     for text, k in ids.items():
         texts[k] = text.encode()
@@ -98,7 +101,7 @@ def read_model(model: bytes) -> Pieces:
     pair_keys = np.array([p for p, _ in pairs])
     maybe_pair[_slot(pair_keys)] = True
     return Pieces(
-        maybe, keys[order], reached[order], int(length[reached].max()), time, left, right, maybe_pair, pair_keys, np.array([t for _, t in pairs]), joined, first_byte, data, start, length,
+        maybe, keys[order], reached[order], int(length[reached].max()), time, left, right, maybe_pair, pair_keys, np.array([t for _, t in pairs]), joined, characters, first_byte, data, start, length,
     )
 
 
@@ -138,7 +141,10 @@ def _pair_slots(values: np.ndarray) -> np.ndarray:
 
 
 def _units(texts: pa.Array, pieces: Pieces) -> ta.Words:
-    """Cut texts, each with a space before it, between characters that no piece holds side by side."""
+    """Cut texts, each with a space before it, between characters that no piece holds side by side.
+
+    A character that is no piece itself always stands alone.
+    """
     data, offsets = ta.text_bytes(texts)
     full = np.flatnonzero(np.diff(offsets))
     data = np.insert(data, offsets[full], 0x20)
@@ -149,6 +155,12 @@ def _units(texts: pa.Array, pieces: Pieces) -> ta.Words:
     if not len(start):
         return ta.Words(data, start, start, np.zeros(len(offsets), np.int64))
     cut = np.r_[True, ~pieces.joined[_pair_slots(value)]]
+    stranger = ~np.isin(np.arange(0x80), pieces.characters)[np.minimum(value, 0x7F)]
+    rare = np.flatnonzero(value >= 0x80)
+    at = np.minimum(np.searchsorted(pieces.characters, value[rare]), len(pieces.characters) - 1)
+    stranger[rare] = pieces.characters[at] != value[rare]
+    cut |= stranger
+    cut[1:] |= stranger[:-1]
     cut[np.searchsorted(start, offsets[:-1][full])] = True
     start = start[cut]
     return ta.Words(data, start, np.r_[start[1:], len(data)], np.searchsorted(start, offsets))

@@ -17,13 +17,15 @@ def test_toxicity_of_held_out_documents(spark):
 
 
 def test_disguised_words_and_harmless_phrases(spark):
-    # Made-up texts: "blorg" stands for an insult, which "blorg fish" is not.
-    texts = [(n, f"you blorg {n} word") for n in range(40)] + [(n, f"a blorg fish swims {n}") for n in range(40, 60)] + [(n, f"fine words {n}") for n in range(60, 99)]
-    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    # Made-up texts: "blorg" stands for an insult, which "blorg fish" and "a blorg" are not.
+    texts = [f"you blorg {n}" for n in range(40)] + [f"saw a blorg fish {n}" for n in range(8)] + [f"you saw fish {n} a day" for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     lexicon = toxicity.learn(docs, docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("toxic")))
-    tests = [(1, "You BL0RG!"), (2, "two blorg fish"), (3, None), (4, "")]
-    scores = {r.doc_id: r.score for r in toxicity.with_scores(spark.createDataFrame(tests, "doc_id long, text string"), lexicon).collect()}
-    assert scores[1] > 0.5 > scores[2] and scores[3] == scores[4] < 0.5
+    assert lexicon.terms and all("blo" in term for term in lexicon.terms)
+    tests = ["saw BL0RG!", "two blоrg", "saw a blorg fish", None, "", "you fish", "you blorg saw a blorg fish"]
+    scores = [r.score for r in toxicity.with_scores(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string").coalesce(1), lexicon).orderBy("doc_id").collect()]
+    assert [score > 0.5 for score in scores] == [True, True, False, False, False, False, True]
+    assert scores[3] == scores[4] == scores[5] == scores[2]
 
 
 def test_languages_of_pages(spark):

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -138,6 +139,16 @@ def test_pieces_of_endless_words():
     assert pieces.decode_ids(ids, first, arrays) == texts
 
 
+def test_pieces_around_rare_characters():
+    model = pieces.default_model()
+    library, arrays = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.read_model(model)
+    pick = random.Random(5)
+    rare = [chr(n) for n in (*range(1, 32), 0x7F, 0x85, 0x200B, 0xFEFF, 0xFFFD, *range(0x1F300, 0x1F9FF, 3), *range(0x3400, 0x9FFF, 97), *range(0x10A0, 0x1200, 5))]
+    texts = ["cat🥈 dog", *("".join(pick.choices([*"abe  th\n", *pick.choices(rare, k=4)], k=pick.randint(1, 30))) for _ in range(20_000))]
+    ids, first = pieces.CodeBook(pieces._encoder(arrays)).ids(pieces._units(pieces.pa.array(texts), arrays))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == library.encode(texts)
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, rows, scratch):
     tokenizer = token_shards.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_shards.TOKENIZER))
     token_shards.write_shards(docs, tokenizer.to_str(), f"{scratch}/ids")
@@ -170,3 +181,52 @@ def test_digest_of_nothing(spark):
     empty = spark.createDataFrame([(1, None, None, None)], SCHEMA)
     (row,) = byte_dedup.remove_repeats(empty).collect()
     assert (row.n_bytes, row.kept, hashlib.sha256(row.kept).hexdigest()[:8]) == (0, b"", "e3b0c442")
+
+
+def _kneser_ney(texts, discounts):
+    """A plain word-pair model: the probability of a word (or None, the end; or any unknown one) after another."""
+    pairs = Counter(pair for text in texts for pair in zip(["<s>", *text.split()], [*text.split(), None]))
+    before, total = Counter(b for _, b in pairs), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+    less = lambda n, of: (0, *of)[min(n, 3)]
+    rest = sum(less(n, discounts[1]) for n in before.values()) / (len(before) + 1)
+
+    def probability(a, b):
+        alone = (before[b] - less(before[b], discounts[1]) + rest) / len(pairs)
+        spare = sum(less(n, discounts[0]) for (x, _), n in pairs.items() if x == a)
+        return (pairs[a, b] - less(pairs[a, b], discounts[0]) + spare * alone) / total[a] if total[a] else alone
+
+    return probability, before
+
+
+def test_language_model_equals_a_plain_one(spark):
+    # Two made-up words share half of their keys, which the pair model can't tell apart.
+    names = [f"w{n}" for n in range(400_000)]
+    keys = language_model.ta.hash_words(language_model.ta.split_words(language_model.pa.array(names))) >> np.uint64(32)
+    order = np.argsort(keys)
+    twin = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])[0]
+    twins = [names[order[twin]], names[order[twin + 1]]]
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices("a b c d e f g h".split(), range(1, 9), k=pick.randint(0, 12))) for _ in range(60)]
+
+    def learned(texts):
+        model = language_model.train(spark.createDataFrame([(t,) for t in [*texts, None]], "text string"))
+
+        def found(a, b):
+            text = language_model.pa.array([" ".join(x for x in (a, b) if x not in ("<s>", None))])
+            tokens, first = language_model._tokens(text)
+            return language_model.probabilities(tokens, first, model)[0][int(a != "<s>")]
+
+        return model, found
+
+    model, found = learned(texts)
+    plain, words = _kneser_ney([*texts, ""], (model.pair, model.word))
+    for a in ("<s>", "a", "h", "unheard"):
+        for b in (*"abch", None, "unknown"):
+            assert found(a, b) == pytest.approx(plain(a, b)), (a, b)
+        assert sum(found(a, b) for b in words) + found(a, "unknown") == pytest.approx(1)
+
+    model, found = learned([*texts, f"a {twins[0]} a", *[f"b {twins[1]} c {twins[1]}"] * 9])
+    for a in ("a", "b", *twins):
+        assert sum(found(a, b) for b in (*"abcdefgh", None, *twins, "unknown")) == pytest.approx(1)
