@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,13 @@ def _encoder(tokenizer: Tokenizer):
     return encode
 
 
+@cache
+def _book(tokenizer: str) -> CodeBook:
+    """Kept for as long as a worker lives, so that its tasks share what they have encoded."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return CodeBook(_encoder(Tokenizer.from_str(tokenizer)))
+
+
 def write_shards(docs: DataFrame, tokenizer: str, path: str, end: int = END) -> None:
     """Write the ids of every text of ``docs`` (doc_id, text), each followed by ``end``, in ascending doc_id order.
 
@@ -85,8 +93,7 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end: int = END) ->
     bits = max(end, Tokenizer.from_str(tokenizer).get_vocab_size() - 1).bit_length()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        book = CodeBook(_encoder(Tokenizer.from_str(shared.value)))
+        book = _book(shared.value)
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def shard() -> pa.RecordBatch:
