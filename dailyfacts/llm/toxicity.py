@@ -136,17 +136,24 @@ def _counts(texts: DataFrame, features) -> DataFrame:
 
 
 def _automaton(terms: dict[str, float]) -> ahocorasick.Automaton:
+    """Finds each term with its weight, and each harmless phrase with 0 and how far from its end its own term ends."""
     automaton = ahocorasick.Automaton()
-    for term, weight in terms.items():
-        automaton.add_word(term, weight)
+    for text, weight in terms.items():
+        if weight > 0:
+            automaton.add_word(text, (weight, 0))
+        else:
+            own = next(t for t in terms if terms[t] > 0 and t in text)
+            automaton.add_word(text, (0.0, len(text) - text.index(own) - len(own)))
     automaton.make_automaton()
     return automaton
 
 
 def _density(text: str | None, automaton: ahocorasick.Automaton) -> float:
     folded = fold(text)
-    found = sum(weight for _, weight in automaton.iter(folded)) if len(automaton) else 0.0
-    return max(0.0, found) / (max(0, folded.count(" ") - 1) + SPARE_WORDS) * SPARE_WORDS
+    matches = list(automaton.iter(folded)) if len(automaton) else []
+    excused = {end - back for end, (weight, back) in matches if not weight}
+    found = sum(weight for end, (weight, _) in matches if end not in excused)
+    return found / (max(0, folded.count(" ") - 1) + SPARE_WORDS) * SPARE_WORDS
 
 
 def _densities(batches: Iterator[pa.RecordBatch], terms: dict[str, float]) -> Iterator[pa.RecordBatch]:
