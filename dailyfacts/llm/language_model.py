@@ -4,6 +4,8 @@ Counting: tasks count the word pairs of their texts and send them on as sorted
 blocks, dealt out by a hash of the pair, so a frequent pair is one entry per task.
 What arrives is added up and written as one sorted array file per shard; its sums
 by first and by second word go on in the same way into the vocabulary's files.
+Pairs are kept by half of each word's key. The few words that share a half are one
+word to the pair model, which then splits their probability by how often each occurs.
 Scoring: workers map these files into memory and search them for the distinct
 pairs of a batch of texts at a time.
 """
@@ -31,8 +33,9 @@ _START, _END = np.uint64(0x5AD3C0DE12345678), np.uint64(0xE0D0C0DE87654321)
 _BLOCKS = "shard int, kind string, keys binary, counts binary"
 #: Tokens whose pairs a task counts before it sends them on.
 _TOGETHER = 4_000_000
-_PAIR = np.dtype([("key", "<u8"), ("count", "<u4")])
-_WORD = np.dtype([("key", "<u8"), ("count", "<u4"), ("before", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
+_PAIR = np.dtype([("key", "<u8"), ("count", "<u8")])
+#: Of the word itself: key and count. Of all words with its half key: their tokens, what comes before them, and what comes after once, twice or more often.
+_WORD = np.dtype([(name, "<u8") for name in ("key", "count", "together", "before", "once", "twice", "more")])
 
 
 class Model(NamedTuple):
@@ -44,8 +47,9 @@ class Model(NamedTuple):
     word: tuple[float, float, float]
     tokens: int
     words: int
+    halves: int  # words as the pair model tells them apart
     pairs: int
-    rest: float  # probability left for words never seen, in units of 1 / pairs
+    rest: float  # probability shared by all words, seen or not, in units of 1 / pairs
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +85,7 @@ def _blocks(kind: str, keys: np.ndarray, counts: np.ndarray, shards: int) -> Ite
         own = own[np.argsort(place[own], kind="stable")]
         cuts = np.searchsorted(place[own], np.arange(shards + 1))
         rows = [(k, own[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        data = [[k for k, _ in rows], [kind] * len(rows), [keys[x].tobytes() for _, x in rows], [counts[x].astype("u1" if small else "<u4").tobytes() for _, x in rows]]
+        data = [[k for k, _ in rows], [kind] * len(rows), [keys[x].tobytes() for _, x in rows], [counts[x].astype("u1" if small else "<u8").tobytes() for _, x in rows]]
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(data, (pa.int32(), pa.string(), pa.binary(), pa.binary()))], ["shard", "kind", "keys", "counts"])
 
 
@@ -94,8 +98,8 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> dict[tuple[int, str], tuple[
     for batch in batches:
         for shard, kind, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
             keys = np.frombuffer(keys, _WIDTH[kind])
-            held.setdefault((shard, kind), []).append((keys, np.frombuffer(counts, "u1" if len(counts) == len(keys) else "<u4")))
-    return {k: _added(np.concatenate([x for x, _ in held[k]]), np.concatenate([n.astype(np.uint32) for _, n in held[k]])) for k in sorted(held)}
+            held.setdefault((shard, kind), []).append((keys, np.frombuffer(counts, "u1" if len(counts) == len(keys) else "<u8")))
+    return {k: _added(np.concatenate([x for x, _ in held[k]]), np.concatenate([n.astype(np.int64) for _, n in held[k]])) for k in sorted(held)}
 
 
 def _write(folder: str, name: str, data: np.ndarray) -> None:
@@ -162,15 +166,17 @@ def train(docs: DataFrame) -> Model:
             keys, counts = gathered.get((shard, "words"), (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
             out = np.zeros(len(keys), _WORD)
             out["key"], out["count"] = keys, counts
+            lead = np.flatnonzero(np.diff(keys >> np.uint64(32), prepend=np.uint64(2**33)))  # the first word of each half key
+            out["together"] = np.repeat(np.add.reduceat(counts, lead) if len(lead) else counts, np.diff(lead, append=len(keys)))
             for kind in ("before", "once", "twice", "more"):
                 if (shard, kind) in gathered and len(keys):
                     own, n = gathered[shard, kind]
                     at = np.minimum(np.searchsorted(own, (keys >> np.uint64(32)).astype("<u4")), len(own) - 1)
                     out[kind] = np.where(own[at] == keys >> np.uint64(32), n[at], 0)
             _write(folder, f"words-{shard}", out)
-            real = out[out["key"] != _START]
-            more = {"tokens": real["count"].sum(dtype=np.int64), "words": len(real), "pairs": real["before"].sum(dtype=np.int64)}
-            for name, n in (more | {f"word{n}": (real["before"] == n).sum() for n in (1, 2, 3, 4)}).items():
+            real, lead = out[out["key"] != _START], out[lead][out["before"][lead] > 0]
+            more = {"tokens": real["count"].sum(), "words": len(real), "halves": len(lead), "pairs": lead["before"].sum()}
+            for name, n in (more | {f"word{n}": (lead["before"] == n).sum() for n in (1, 2, 3, 4)}).items():
                 sums[name] = sums.get(name, 0) + int(n)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.int64())], ["name", "n"])
 
@@ -178,11 +184,11 @@ def train(docs: DataFrame) -> Model:
     pairs = texts.mapInArrow(lambda b: count(b, "pairs"), _BLOCKS).repartition(shards, "shard").mapInArrow(write_pairs, _BLOCKS)
     words = texts.mapInArrow(lambda b: count(b, "words"), _BLOCKS)
     sums = pairs.union(words).repartition(shards, "shard").mapInArrow(write_words, "name string, n long")
-    total = {"tokens": 0, "words": 0, "pairs": 0} | dict(sums.groupBy("name").sum("n").collect())
+    total = {"tokens": 0, "words": 0, "halves": 0, "pairs": 0} | dict(sums.groupBy("name").sum("n").collect())
     pair, word = (_discounts([total.get(f"{k}{n}", 0) for n in (1, 2, 3, 4)]) for k in ("pair", "word"))
-    many = total["words"] - total.get("word1", 0) - total.get("word2", 0)
+    many = total["halves"] - total.get("word1", 0) - total.get("word2", 0)
     rest = word[0] * total.get("word1", 0) + word[1] * total.get("word2", 0) + word[2] * many
-    return Model(folder, shards, pair, word, total["tokens"], total["words"], total["pairs"], rest)
+    return Model(folder, shards, pair, word, total["tokens"], total["words"], total["halves"], total["pairs"], rest)
 
 
 def _sums(named: dict[str, int]) -> pa.RecordBatch:
@@ -222,17 +228,20 @@ def _look_up(keys: np.ndarray, model: Model, name: str, kind: np.dtype) -> np.nd
 
 
 def _taken(counts: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
-    return np.array([0.0, *discounts])[np.minimum(counts, 3)]
+    return np.array([0.0, *discounts])[np.minimum(counts, 3).astype(np.int64)]
 
 
 def probabilities(tokens: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """The model's probability of each token after the one before it, and the token's count in training."""
     before, keys = _pairs(tokens, first)
     word, context, count = _look_up(tokens, model, "words", _WORD), _look_up(before, model, "words", _WORD), _look_up(keys, model, "pairs", _PAIR)["count"]
-    alone = (word["before"] - _taken(word["before"], model.word) + model.rest / (model.words + 1)) / max(model.pairs, 1) if model.pairs else np.full(len(tokens), 1.0)
+    seen = word["count"] > 0
+    count = np.where(seen & (context["count"] > 0), count, 0)
+    alone = np.where(seen, word["before"] - _taken(word["before"], model.word), 0)
+    alone = (alone + model.rest / (model.halves + 1)) / model.pairs if model.pairs else np.ones(len(tokens))
     spare = context["once"] * model.pair[0] + context["twice"] * model.pair[1] + context["more"] * model.pair[2]
-    seen = np.where(context["count"] > 0, count, 0)
-    return np.where(context["count"] > 0, (seen - _taken(seen, model.pair) + spare * alone) / np.maximum(context["count"], 1), alone), word["count"]
+    after = np.where(context["count"] > 0, (count - _taken(count, model.pair) + spare * alone) / np.maximum(context["together"], 1), alone)
+    return after * np.where(seen, word["count"] / np.maximum(word["together"], 1), 1.0), word["count"]
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
