@@ -79,10 +79,30 @@ def merge_slices(
     keeps one row per audience); each day is ranked by audience, descending,
     with truncated average ties, into both ``rank`` and ``rnum``.
     """
+    return rank_days(unite_slices(slices, day, key, measure, attrs), day, key, measure, attrs)
+
+
+def unite_slices(
+    slices: DataFrame,
+    day: str = "dt",
+    key: str = "movieCd",
+    measure: str = "audiCnt",
+    attrs: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
+    """The rows of :func:`merge_slices` before they are ranked."""
     # Exact repeats are dropped before the fill (map-side), which the fill
     # cannot change: a minimum does not depend on multiplicity.
     core = slices.select(day, key, measure, *attrs).distinct()
-    filled = fill_within_group(core, [day, key], attrs)
-    unique = dedupe_rows(filled)
-    ranked = rank_within(unique, [day], measure, methods=("average",), names=("rank",))
+    return dedupe_rows(fill_within_group(core, [day, key], attrs))
+
+
+def rank_days(
+    rows: DataFrame,
+    day: str = "dt",
+    key: str = "movieCd",
+    measure: str = "audiCnt",
+    attrs: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
+    """Rank each day's united rows. They are read twice, so a caller with much to unite stores them first."""
+    ranked = rank_within(rows, [day], measure, methods=("average",), names=("rank",))
     return ranked.withColumn("rnum", F.col("rank")).select(day, key, measure, *attrs, "rnum", "rank")

@@ -72,20 +72,6 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     return body.join(headers, body["file_path"] == headers["_hp"], "left").drop("_hp")
 
 
-def headed_lines_of_files(files: DataFrame) -> DataFrame:
-    """Cleaned body lines with their header, from whole-file rows (``file_path``, ``value``).
-
-    The header is taken from the file's own text before the lines are
-    exploded, so no join is needed and the transform also runs on a stream.
-    """
-    first = clean_line(F.split(F.col("value"), "\n")[0], F.lit(1))
-    lines = lines_of_text(files.withColumn("header", first), keep=("header",))
-    clean = lines.select(
-        "file_path", "line_no", clean_line(F.col("line"), F.col("line_no")).alias("text"), "header"
-    )
-    return clean.where(F.col("line_no") != 1)
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line but the header of each file, with its fields, the header and a ``reason`` when rejected.
 
@@ -189,15 +175,6 @@ def read_csv_lines(spark: SparkSession, root: str, paths: Sequence[str] | None =
     return lines.join(blocks, ["file_path", "_block"]).select("file_path", number.cast("int").alias("line_no"), "line")
 
 
-def lines_of_text(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Split whole-file rows (``file_path``, ``value``) into numbered lines."""
-    parts = F.split(F.col("value"), "\n")
-    trimmed = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("file_path", *keep, F.posexplode(trimmed).alias("pos", "line")).select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", *keep
-    )
-
-
 def save_day(
     spark: SparkSession,
     source_root: str,

@@ -299,17 +299,39 @@ def write_snapshot(spark: SparkSession, df: DataFrame, base: str) -> str:
 # -- ledger ----------------------------------------------------------------
 
 class Ledger:
-    """Append-only completion records (dataset, dt, n_rows, written_at, status)."""
+    """Completion records (dataset, dt, n_rows, written_at, status): the latest of each dataset's days.
 
-    def __init__(self, spark: SparkSession, base: str):
+    Records are appended in small files. Once there are ``most`` of them, a new
+    version of the latest records takes their place, so reading takes no longer
+    however many steps have run. Version n holds all records but those in
+    ``since=n`` and later. One run writes at a time; readers see whole versions.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, most: int = 64):
         self.spark = spark
         self.base = base
+        self.most = most
+
+    def _version(self) -> int:
+        path = latest_snapshot_path(self.spark, f"{self.base}/latest")
+        return int(path.rsplit("=", 1)[-1]) if path else 0
 
     def read(self) -> DataFrame:
-        return read_dataset(self.spark, self.base, LEDGER)
+        """The latest record of each dataset's days."""
+        version = self._version()
+        rows = read_dataset(self.spark, f"{self.base}/since={version}", LEDGER)
+        if version:
+            rows = rows.union(self.spark.read.schema(LEDGER).parquet(f"{self.base}/latest/v={version:06d}"))
+        last = rows.groupBy("dataset", "dt").agg(F.max(F.struct("written_at", "status", "n_rows")).alias("last"))
+        return last.select("dataset", "dt", "last.n_rows", "last.written_at", "last.status")
 
     def _append(self, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in LEDGER.fields]).coalesce(1).write.mode("append").parquet(self.base)
+        version = self._version()
+        path = f"{self.base}/since={version}"
+        if len(data_files(self.spark, path)) >= self.most:
+            write_snapshot(self.spark, self.read().coalesce(1), f"{self.base}/latest")
+            path = f"{self.base}/since={self._version()}"
+        rows.select(*[f.name for f in LEDGER.fields]).coalesce(1).write.mode("append").parquet(path)
 
     def start(self, dataset: str, days: Sequence[str]) -> None:
         """Mark ``days`` of ``dataset`` as being rewritten."""

@@ -12,12 +12,13 @@ backfill give the same tables:
 * the days a batch touches are then recomputed from all their rows so far
   and replaced wholly, which makes late and repeated landings safe.
 
-The hourly CSV stream needs no state: each file is parsed on its own and
-written with the exactly-once Parquet file sink.
+The hourly CSV stream needs no log: each file is parsed on its own and replaces
+what was loaded of it before.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailyfacts import schemas
-from dailyfacts.plans import pipelines
+from dailyfacts.plans import hourly_totals, pipelines
 from dailyfacts.plans.pipelines import ATTEMPT_COLUMNS, Layout
 from dailyfacts.sources import hourly
 from dailyfacts.sources import responses as resp
@@ -166,33 +167,27 @@ def stream_hourly_csv(
     spark: SparkSession,
     root: str,
     out: str,
-    quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 24,
+    files_per_batch: int = 1000,
     pattern: str = "*/*/*/*/*.csv",
 ) -> None:
-    """Convert hourly CSV files under ``root`` to Parquet as they land, partitioned by local year, month, day and hour.
+    """Load hourly CSV files under ``root`` as they land, as :func:`hourly_totals.load_files` does.
 
-    Each file is read whole, parsed with its own header and written by the
-    exactly-once file sink; rejected lines go to a second sink. The source
-    checkpoint remembers the files already read, so a file seen again after
-    a restart adds nothing.
+    The stream itself carries only the files' names. Each batch then reads its
+    files by blocks, so a file may be of any size. The checkpoint remembers the
+    files already read, and a batch that is run again replaces what it wrote.
     """
-    files = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
-        .select(storage.relative_path(spark, F.col("_metadata.file_path"), root).alias("file_path"), "value")
+    names = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(f"{root.rstrip('/')}/{pattern}")
+        .select("path")
     )
-    classified = hourly.classify_headed(hourly.headed_lines_of_files(files))
-    rows = hourly.with_hour_partitions(hourly.typed_rows(classified))
-    rejects = classified.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
-    for frame, path, name, parts in ((rows, out, "rows", hourly.HOUR_PARTS), (rejects, quarantine, "rejects", ())):
-        writer = (
-            frame.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .trigger(availableNow=True)
-        )
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.start().awaitTermination()
+
+    def batch(df: DataFrame, _: int) -> None:
+        paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", r.path) for r in df.collect()]  # readers take such signs for patterns
+        if paths:
+            hourly_totals.load_files(spark, hourly.read_csv_lines(spark, root, paths), out)
+
+    _drain(names, batch, checkpoint)

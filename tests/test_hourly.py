@@ -1,6 +1,9 @@
+from pathlib import Path
+
 from dailyfacts.schemas import HOURLY_LINES
 from dailyfacts.plans import hourly_totals
 from dailyfacts.sources import hourly
+from dailyfacts.streaming import incremental
 
 # Made-up landing lines for the test, with a byte-order mark, carriage returns,
 # quoted commas, a repeated header, a short line and a file with another column order.
@@ -34,13 +37,23 @@ def test_parse_and_quarantine(spark):
     ]
 
 
-def test_whole_files_round_trip(spark):
-    text = "﻿id,name,value\r\n1,a,2\r\n\n"
-    files = spark.createDataFrame([("2025/03/12/00/a.csv", text)], "file_path string, value string")
-    lines = sorted(tuple(r) for r in hourly.lines_of_text(files).collect())
-    assert lines == [("2025/03/12/00/a.csv", 1, "﻿id,name,value\r"), ("2025/03/12/00/a.csv", 2, "1,a,2\r"), ("2025/03/12/00/a.csv", 3, "")]
-    headed = hourly.classify_headed(hourly.headed_lines_of_files(files))
-    assert sorted((r.line_no, r.reason) for r in headed.collect()) == [(2, None), (3, "empty")]
+def test_streamed_files_are_read_by_blocks(spark, scratch):
+    folder = Path(scratch) / "landing/2025/03/12/00"
+    folder.mkdir(parents=True)
+    text = "id,name,value\n" + "".join(f"{n},name {n},{n % 7}\n" for n in range(1, 40_001))
+    (folder / "a[1] 50%.csv").write_text(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        for late in ("b.csv", None):
+            incremental.stream_hourly_csv(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
+            if late:
+                (folder / late).write_text("value,id\n5,1\n")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = hourly_totals.accepted_rows(spark, f"{scratch}/out")
+    assert rows.where("file_path like '%50\\%.csv' and id = line_no - 1 and name = concat('name ', id)").count() == 40_000
+    assert [tuple(r) for r in hourly_totals.totals(spark, f"{scratch}/out").collect()] == [("2025031200", 40_001, 0, 40_000, 40_001, sum(n % 7 for n in range(1, 40_001)) + 5)]
 
 
 def test_numbers_end_with_their_last_digit(spark):

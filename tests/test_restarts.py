@@ -72,3 +72,15 @@ def test_moved_rows_are_replaced_in_a_session_with_dynamic_overwrite(spark, scra
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     assert counts == {"20240101": 1}
     assert storage.read_dataset(spark, base, schemas.MERGED).where(F.col("multiMovieYn") == "N").count() == 1
+
+
+def test_the_ledger_keeps_only_the_latest_records(spark, scratch):
+    ledger = storage.Ledger(spark, f"{scratch}/ledger", most=3)
+    for n in range(8):
+        ledger.start("merged", ["20240101"])
+        if n < 7:
+            ledger.done("merged", {"20240101": n, f"2024020{n}": 1})
+    records = {r.dt: (r.status, r.n_rows) for r in ledger.read().collect()}
+    assert records == {"20240101": ("started", 0)} | {f"2024020{n}": ("done", 1) for n in range(7)}
+    assert len(storage.data_files(spark, storage.latest_snapshot_path(spark, f"{scratch}/ledger/latest"))) == 1
+    assert len(storage.data_files(spark, f"{scratch}/ledger/since={ledger._version()}")) <= 3
