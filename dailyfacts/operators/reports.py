@@ -6,7 +6,7 @@ runs map-side and a hot day or movie never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailyfacts.operators.ranking import approx_rank, rank_within
@@ -188,3 +188,19 @@ def weekly_ranking(merged: DataFrame, titles: DataFrame) -> DataFrame:
     current = current.groupBy("movieCd").agg(F.min("movieNm").alias("movieNm"))
     ranked = rank_within(weekly, ["week_start"], "audience", methods=("average",), names=("rank",))
     return ranked.join(current, "movieCd", "left").select("week_start", "movieCd", "movieNm", "audience", "days", "rank")
+
+
+def market_share(enriched: DataFrame) -> DataFrame:
+    """Per month and attribute, each value's movies, audience and share of the audience of all its values.
+
+    A movie counts once a day, with its row of the largest audience. An unknown
+    value is a group of its own.
+    """
+    # The least struct has the largest audience, and nulls after everything else.
+    order = F.struct(F.col("audiCnt").isNull(), -F.col("audiCnt"), *(x for a in ATTRIBUTES for x in (F.col(a).isNull(), F.col(a))))
+    counted = enriched.groupBy("dt", "movieCd").agg(F.min_by(F.struct("audiCnt", *ATTRIBUTES), order).alias("row"))
+    values = F.explode(F.array(*(F.struct(F.lit(a).alias("attribute"), F.col(f"row.{a}").alias("value")) for a in ATTRIBUTES)))
+    rows = counted.select(F.substring("dt", 1, 6).alias("month"), "movieCd", F.col("row.audiCnt").alias("count"), values.alias("of")).select("month", "movieCd", "count", "of.*")
+    by_value = rows.groupBy("month", "attribute", "value").agg(F.count_distinct("movieCd").alias("movies"), F.sum("count").alias("audience"))
+    whole = F.sum("audience").over(Window.partitionBy("month", "attribute"))
+    return by_value.withColumn("share", F.when(whole != 0, F.col("audience") / whole))

@@ -40,11 +40,13 @@ def with_slice(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slice", slice_name(*(F.col(a) for a in schemas.ATTRIBUTES)))
 
 
-def apply_landings(spark: SparkSession, layout: Layout, landings: DataFrame | None, prior: DataFrame | None) -> list[str]:
+def apply_landings(spark: SparkSession, layout: Layout, landings: DataFrame | None, prior: DataFrame | None, feed: str | None = None) -> list[str]:
     """Publish ``landings`` (rows of slices) in place of earlier ones; returns the days enriched anew.
 
     ``prior`` is the dimension from before all landings; its values stay.
-    Without landings, only what an earlier run left undone is finished.
+    Without landings, only what an earlier run left undone is finished. With a
+    ``feed``, the published rows that went and came are appended there (``change``
+    is withdrawn or added); days that a stopped run had already rewritten add nothing.
     """
     if landings is not None:
         land(spark, layout, landings)
@@ -62,10 +64,22 @@ def apply_landings(spark: SparkSession, layout: Layout, landings: DataFrame | No
     path = storage.write_snapshot(spark, known, layout.dimension)
     if redo:
         dim = spark.read.schema(schemas.DIMENSION).parquet(path)
+        if feed:
+            folder = new_run_dir(spark, "published-before")
+            pipelines.read_enriched(spark, layout, redo).write.parquet(folder)
         pipelines.publish_enriched(spark, layout, pipelines.read_merged(spark, layout, redo), dim, sorted(redo))
+        if feed:
+            changes(spark.read.schema(schemas.MERGED).parquet(folder), pipelines.read_enriched(spark, layout, redo)).write.mode("append").parquet(feed)
     return sorted(redo)
 
 
+def changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The rows of only one of two publications, with their ``change``; equal rows are told apart by number."""
+    counted = before.withColumn("n", F.lit(-1)).unionByName(now.withColumn("n", F.lit(1))).groupBy(*before.columns).agg(F.sum("n").alias("n"))
+    times = F.explode(F.array_repeat(F.when(F.col("n") > 0, "added").otherwise("withdrawn"), F.abs("n").cast("int")))
+    return counted.where("n <> 0").select(times.alias("change"), *before.columns)
+
+
 def land(spark: SparkSession, layout: Layout, landings: DataFrame) -> None:
     """Store each slice's newest landing in place of the stored one, unless that is newer still."""
     rows = with_slice(landings)

@@ -4,8 +4,8 @@ Every line of a file is stored, the rejected ones and its header with a
 reason. So each file has rows, and loading it again replaces all it had.
 
 A file's share of its hour is kept apart from the others': one row per id that
-it holds, with the lines, values and their sum, and one for everything without
-an id. Shares add up, and ids that several files hold are counted once. A late
+it holds, with the lines, values and their sum and the id's latest line, and one
+for everything without an id. Shares add up, and ids that several files hold are counted once. A late
 file adds its own share; nothing else of the hour is read or written.
 """
 
@@ -26,6 +26,7 @@ SHARES = T.StructType(
     [T.StructField("hour_key", T.StringType())]
     + [T.StructField(name, T.LongType()) for name in ("id", "lines", "rejected", "filled")]
     + [T.StructField("sum", T.DecimalType(38, 0))]
+    + [T.StructField("latest", T.StructType([f for f in schemas.HOURLY_ROWS if f.name in ("file_path", "line_no")] + [f for f in schemas.HOURLY_ROWS if f.name in ("name", "value")]))]
 )
 
 
@@ -45,6 +46,7 @@ def load_files(spark: SparkSession, lines: DataFrame, base: str) -> None:
         F.count(F.when(~accepted & (F.col("reason") != hourly.FILE_HEADER), 1)).alias("rejected"),
         F.count("value").alias("filled"),
         F.sum(F.col("value").cast("decimal(38,0)")).cast("decimal(38,0)").alias("sum"),
+        F.max(F.when(accepted & F.col("id").isNotNull(), F.struct("file_path", "line_no", "name", "value"))).alias("latest"),
     )
     for name, rows in (("lines", parsed), ("shares", shares)):
         writer = rows.hint("rebalance", *PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,3 +70,17 @@ def totals(spark: SparkSession, base: str) -> DataFrame:
         F.sum("filled").alias("filled"),
         F.sum("sum").try_cast("bigint").alias("total"),
     )
+
+
+def current_records(spark: SparkSession, base: str) -> DataFrame:
+    """Each id's latest line over all loaded files: of the latest hour, then the last file by name, then the last line.
+
+    ``first_hour`` and ``hours`` tell when the id was first sent and in how many hours.
+    """
+    shares = storage.read_dataset(spark, f"{base}/shares", SHARES).where("id is not null")
+    found = shares.groupBy("id").agg(
+        F.max(F.struct("hour_key", "latest.*")).alias("last"),
+        F.min("hour_key").alias("first_hour"),
+        F.count_distinct("hour_key").alias("hours"),
+    )
+    return found.select("id", "last.name", "last.value", "last.hour_key", "last.file_path", "last.line_no", "first_hour", "hours")

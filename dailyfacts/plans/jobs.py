@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailyfacts import schemas, session, tables
 from dailyfacts.functions import timekeys
@@ -119,11 +120,23 @@ def backfill_late_days(spark: SparkSession, root: str) -> DataFrame:
 def correct_relanded_days(spark: SparkSession, root: str) -> DataFrame:
     """Publish every slice's first landing, then the later ones, which replace it in every dataset."""
     layout = _layout(spark, "correct")
+    _first_and_later_landings(spark, root, layout, None)
+    return pipelines.read_enriched(spark, layout)
+
+
+def publish_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The published rows that went and came when later landings replaced every slice's first one."""
+    layout = _layout(spark, "feed")
+    feed = f"{layout.root}/changes"
+    _first_and_later_landings(spark, root, layout, feed)
+    return storage.read_dataset(spark, feed, T.StructType([T.StructField("change", T.StringType()), *schemas.MERGED]))
+
+
+def _first_and_later_landings(spark: SparkSession, root: str, layout: Layout, feed: str | None) -> None:
     slices = corrections.with_slice(_slices(spark, root))
     first = slices.groupBy("dt", "slice").agg(F.min("landed_at").alias("landed_at"))
-    for kind in ("left_semi", "left_anti"):
-        corrections.apply_landings(spark, layout, slices.join(first, ["dt", "slice", "landed_at"], kind), _meta(spark, root))
-    return pipelines.read_enriched(spark, layout)
+    for kind, changes in (("left_semi", None), ("left_anti", feed)):
+        corrections.apply_landings(spark, layout, slices.join(first, ["dt", "slice", "landed_at"], kind), _meta(spark, root), changes)
 
 
 def create_or_append_meta(spark: SparkSession, root: str) -> DataFrame:
@@ -185,6 +198,13 @@ def hourly_load_and_aggregate(spark: SparkSession, root: str) -> DataFrame:
     return hourly_totals.totals(spark, base)
 
 
+def current_hourly_records(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed hourly CSV files and return each id's latest line."""
+    base = session.new_run_dir(spark, "hourly-records")
+    hourly_totals.load_files(spark, tables.load(spark, root, "hourly_csv_lines"), base)
+    return hourly_totals.current_records(spark, base)
+
+
 def hourly_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every landed hourly CSV line that is not a usable data row, with the reason."""
     return hourly.rejected_lines(tables.load(spark, root, "hourly_csv_lines"))
@@ -248,6 +268,12 @@ def slice_rankings_from_merged(spark: SparkSession, root: str) -> DataFrame:
     return reports.slice_rankings(enriched)
 
 
+def market_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of the audience of domestic and foreign films, and of diversity and other films."""
+    merged = _staged_merged(spark, root, _layout(spark, "shares"))
+    return reports.market_share(dim_ops.enrich_as_of(merged, dim_ops.upsert_dimension(_meta(spark, root), merged)))
+
+
 def landing_delays(spark: SparkSession, root: str) -> DataFrame:
     """How late each landing of a day's slice arrived against the next day's 10:10 UTC run."""
     return reports.landing_delays(_slices(spark, root))

@@ -164,8 +164,9 @@ def read_merged(spark: SparkSession, layout: Layout, days: Iterable[str] | None
     return storage.read_days(spark, layout.merged, schemas.MERGED, days)
 
 
-def read_enriched(spark: SparkSession, layout: Layout) -> DataFrame:
-    rows = storage.read_dataset(spark, layout.enriched, T.StructType([*schemas.MERGED, ATTRIBUTES_FIELD]))
+def read_enriched(spark: SparkSession, layout: Layout, days: Iterable[str] | None = None) -> DataFrame:
+    schema = T.StructType([*schemas.MERGED, ATTRIBUTES_FIELD])
+    rows = storage.read_dataset(spark, layout.enriched, schema) if days is None else storage.read_days(spark, layout.enriched, schema, days)
     exact = [F.col("attributes").getField(c).alias(c) if c in schemas.ATTRIBUTES else F.col(c) for c in schemas.MERGED_COLUMNS]
     return rows.select(*exact)
 

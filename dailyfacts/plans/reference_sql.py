@@ -89,6 +89,29 @@ dimension AS ({dimension_from('merged', 'movie_meta')}),
 enriched AS ({ENRICHED_AS_OF})
 SELECT * FROM enriched"""
 
+_FIRST_LANDINGS = _LATEST_LANDINGS.replace("max(", "min(")
+
+CHANGE_FEED = f"""
+WITH first_days AS (
+  WITH merged AS ({merged_ranking_from(_FIRST_LANDINGS)}),
+  dimension AS ({dimension_from('merged', 'movie_meta')})
+  {ENRICHED_AS_OF}
+), corrected_days AS ({CORRECTED_DAYS})
+SELECT 'withdrawn' AS change, * FROM (SELECT * FROM first_days EXCEPT ALL SELECT * FROM corrected_days)
+UNION ALL SELECT 'added', * FROM (SELECT * FROM corrected_days EXCEPT ALL SELECT * FROM first_days)"""
+
+MARKET_SHARE = WITH_ENRICHED.rstrip("\n") + """,
+counted AS (
+  SELECT * FROM enriched
+  QUALIFY row_number() OVER (PARTITION BY dt, movieCd ORDER BY audiCnt DESC NULLS LAST, multiMovieYn NULLS LAST, repNationCd NULLS LAST) = 1
+), long AS (
+  SELECT dt[:6] AS month, movieCd, audiCnt, 'multiMovieYn' AS attribute, multiMovieYn AS value FROM counted
+  UNION ALL SELECT dt[:6], movieCd, audiCnt, 'repNationCd', repNationCd FROM counted
+)
+SELECT month, attribute, value, count(DISTINCT movieCd) AS movies, CAST(sum(audiCnt) AS BIGINT) AS audience,
+       sum(audiCnt) / nullif(sum(sum(audiCnt)) OVER (PARTITION BY month, attribute), 0) AS share
+FROM long GROUP BY month, attribute, value"""
+
 DIMENSION_AS_OF_JUNE_END = (
     "WITH all_merged AS (" + MERGED + "),\n"
     "merged AS (SELECT * FROM all_merged WHERE dt <= '20240630'),\n"
@@ -383,6 +406,14 @@ SELECT hour_key,
        (SELECT CAST(sum(value) AS BIGINT) FROM accepted a WHERE a.hour_key = f.hour_key) AS total
 FROM (SELECT DISTINCT hour_key FROM files) f"""
 
+CURRENT_RECORDS = f"""
+SELECT id, name, value, hour_key, file_path, line_no,
+       (min(hour_key) OVER i) AS first_hour,
+       (SELECT count(DISTINCT hour_key) FROM ({HOURLY_ROWS}) o WHERE o.id = r.id) AS hours
+FROM ({HOURLY_ROWS}) r WHERE id IS NOT NULL
+WINDOW i AS (PARTITION BY id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY hour_key DESC, file_path DESC, line_no DESC) = 1"""
+
 SLICES_OF_MARCH = "SELECT * FROM boxoffice_slices WHERE dt BETWEEN '20240301' AND '20240331'"
 
 ALL_SLICES = "SELECT * FROM boxoffice_slices"

@@ -43,8 +43,21 @@ def test_a_value_goes_with_its_last_source(spark, scratch, prior):
     layout = pipelines.Layout(scratch)
     corrections.apply_landings(spark, layout, slices(spark, FIRST), prior)
     assert published(spark, layout) == BEFORE
-    assert corrections.apply_landings(spark, layout, slices(spark, AGAIN), prior) == ["20240101", "20240102", "20240103"]
+    feed = f"{scratch}/changes"
+    assert corrections.apply_landings(spark, layout, slices(spark, AGAIN), prior, feed) == ["20240101", "20240102", "20240103"]
     assert published(spark, layout) == AFTER
+    changed = [(r.change, r.dt, r.movieCd, r.audiCnt, r.multiMovieYn, r["rank"]) for r in spark.read.parquet(feed).collect()]
+    assert sorted(changed, key=str) == [
+        ("added", "20240101", "1", 90, None, 1),
+        ("added", "20240101", "2", 80, "Y", 3),
+        ("added", "20240101", "2", 85, "Y", 2),
+        ("added", "20240102", "1", 70, None, 1),
+        ("added", "20240103", "2", 60, "Y", 1),
+        ("withdrawn", "20240101", "1", 90, "Y", 1),
+        ("withdrawn", "20240101", "2", 80, None, 2),
+        ("withdrawn", "20240102", "1", 70, "Y", 1),
+        ("withdrawn", "20240103", "2", 60, None, 1),
+    ]
     known = {r.movieCd: r.multiMovieYn for r in storage.read_snapshot(spark, layout.dimension, schemas.DIMENSION).collect()}
     assert known == {"1": None, "2": "Y", "9": "N"}
     assert pipelines.ready_to_enrich(spark, layout) == []

@@ -18,6 +18,7 @@ CASES = [
     (jobs.movie_run_summary, sql.MOVIE_RUNS),
     (jobs.rank_change_daily, sql.RANK_CHANGES),
     (jobs.dedupe_audit_by_day, sql.DEDUPE_AUDIT),
+    (jobs.market_share_by_month, sql.MARKET_SHARE),
     (jobs.landing_delays, sql.LANDING_DELAYS),
     (jobs.ready_days, sql.READY_DAYS),
     (jobs.stale_days, sql.STALE_DAYS),
@@ -31,6 +32,7 @@ CASES = [
     (jobs.neighbour_keys, sql.NEIGHBOUR_KEYS),
     (jobs.land_hourly_partitions, sql.LANDED_HOURS),
     (jobs.hourly_csv_to_parquet, sql.HOURLY_ROWS),
+    (jobs.current_hourly_records, sql.CURRENT_RECORDS),
     (jobs.hourly_load_and_aggregate, sql.HOURLY_TOTALS),
     (jobs.hourly_line_rejects, sql.HOURLY_LINE_REJECTS),
     (jobs.read_days_range, sql.SLICES_OF_MARCH),
