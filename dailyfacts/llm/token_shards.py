@@ -31,11 +31,18 @@ END = 0
 SHARD_TOKENS = 4 << 20
 #: Distinct short texts that the tokenizer gets as one.
 _JOINED = 256
+_ALL = np.arange(256)
+_LETTER = (_ALL >= 0x41) & (_ALL <= 0x5A) | (_ALL >= 0x61) & (_ALL <= 0x7A)
+_STOP = np.isin(_ALL, list(b".,\n"))
 _SCHEMA = "shard long, n_tokens long, doc_ids array<long>, starts array<long>, matrix binary"
 
 
 def _units(texts: pa.Array) -> ta.Words:
-    """Cut texts before single spaces between words, where byte-level tokens always end."""
+    """Cut texts where byte-level tokens always end.
+
+    That is before a single space between words, after a letter that a stop,
+    comma or line break follows, and between a lone line break and a letter.
+    """
     data, offsets = ta.text_bytes(texts)
     plain = (data < 0x80) & ~ta.WHITESPACE[data] & (data > 0x20)
     cut = np.zeros(len(data) + 1, bool)
@@ -43,6 +50,8 @@ def _units(texts: pa.Array) -> ta.Words:
         space = data[1:-1] == 0x20
         after = ~ta.WHITESPACE[data[2:]]
         cut[1:-2] = space & after & (plain[:-2] | plain[2:])
+        cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
+        cut[2:-1] |= ~ta.WHITESPACE[data[:-2]] & (data[1:-1] == 0x0A) & _LETTER[data[2:]]
     cut[offsets] = True
     start = np.flatnonzero(cut[:-1])
     return ta.Words(data, start, np.r_[start[1:], len(data)] if len(start) else start, np.searchsorted(start, offsets))

@@ -30,7 +30,7 @@ class WaveletMatrix:
             one = (values >> (bits - 1 - plane) & 1).astype(bool)
             packed = np.packbits(one)
             planes[plane, : len(packed)] = packed
-            values = np.concatenate([values[~one], values[one]])
+            values = np.concatenate([np.compress(~one, values), np.compress(one, values)])
         return cls(len(values), planes, cls._ranks(planes))
 
     @staticmethod
@@ -97,6 +97,6 @@ class WaveletMatrix:
         for plane in reversed(range(len(self.planes))):
             one = np.unpackbits(self.planes[plane], count=self.count).view(bool)
             above, zeros = np.empty_like(out), int(self.zeros[plane])
-            above[~one], above[one] = out[:zeros], out[zeros:] | out.dtype.type(1 << (len(self.planes) - 1 - plane))
+            above[np.flatnonzero(~one)], above[np.flatnonzero(one)] = out[:zeros], out[zeros:] | out.dtype.type(1 << (len(self.planes) - 1 - plane))
             out = above
         return out

@@ -160,6 +160,16 @@ def test_token_files_hold_all_ids_in_order(spark, docs, rows, scratch):
         start += len(ids)
 
 
+def test_token_ids_are_the_librarys():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.TOKENIZER)
+    library, pick = token_shards.Tokenizer.from_file(path), random.Random(6)
+    signs = [" ", " ", "\n", "\r\n", "\t", ".", ",", "'s", "'", "!", "a", "the", "Word", "é", "日本", "12", "\u00a0", "\u2028", "\x85"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 25))) for _ in range(30_000)]
+    ids, first = token_shards._book(library.to_str()).ids(token_shards._units(pieces.pa.array(texts)))
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, a, b, e in zip(texts, first, first[1:], expected) if ids[a:b].tolist() != e.ids] == []
+
+
 def test_language_model_is_a_distribution_and_learns(docs):
     model = language_model.train(docs)
     scored = {r.doc_id: r for r in language_model.score(docs, model).collect()}
