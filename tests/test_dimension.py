@@ -82,3 +82,18 @@ def test_slice_columns_and_attribute_selection(spark):
     reqs = spark.createDataFrame([({"repNationCd": "K"},), ({},)], "params map<string,string>")
     tagged = sorted(((r.multiMovieYn, r.repNationCd) for r in tag_from_params(reqs).collect()), key=str)
     assert tagged == sorted([(None, None), (None, "K")], key=str)
+
+
+def test_create_append_and_repeat_the_second_dimension(spark, scratch):
+    from dailyfacts.plans.pipelines import create_or_append_dimension
+    from dailyfacts.schemas import MERGED
+
+    days = [("20240102", "1", 9, "Y", None, 1, 1), ("20240101", "1", 9, "N", "K", 1, 1), ("20240101", "2", 5, None, None, 2, 2)]
+    enriched = spark.createDataFrame(days, MERGED)
+
+    def stored(*chosen):
+        return sorted(tuple(r) for r in create_or_append_dimension(spark, enriched, f"{scratch}/second", chosen).collect())
+
+    assert stored("20240102") == [("1", "Y", "20240102", None, None)]
+    both = [("1", "N", "20240101", "K", "20240101"), ("2", None, None, None, None)]
+    assert stored("20240101") == both == stored("20240101") == stored("20240102")
