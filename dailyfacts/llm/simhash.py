@@ -88,7 +88,9 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     Whatever is linked directly or through others in truth is so in the result;
     crowded places get links to one common neighbour instead of all pairs.
-    ``max_bits`` is 4 at most.
+    ``max_bits`` is 4 at most. Spark sizes a table by its files, not by the many
+    places that each fingerprint is expanded to, so every join here asks for a
+    merge: else those places would be sent through the driver.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be from 0 to 4")
@@ -96,16 +98,17 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     half = lambda k: F.shiftrightunsigned("fingerprint", 32) if k else F.col("fingerprint").bitwiseAND(0xFFFFFFFF)
     radius = (max_bits // 2 + 1) // 2
     around = lambda k: F.transform(_ball(half(k), 32, 1) if radius else F.array(half(k)), lambda v: v * 2 + k)
-    places = values.select("fingerprint", F.explode(F.concat(around(0), around(1))).alias("place"))
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = values.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.concat(around(0), around(1))).alias("place"))
     met = places.groupBy("place").count().where("count > 1")
-    met = stored(places.join(met, "place"), "simhash-places")
+    met = stored(places.join(met.hint("merge"), "place"), "simhash-places")
     few = met.where(F.col("count") <= PAIRED)
-    pairs = few.select("place", F.col("fingerprint").alias("a")).join(few.select("place", F.col("fingerprint").alias("b")), "place")
+    pairs = few.select("place", F.col("fingerprint").alias("a")).join(few.select("place", F.col("fingerprint").alias("b")).hint("merge"), "place")
     links = pairs.where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
-    crowd = met.where(F.col("count") > PAIRED).select("fingerprint").distinct()
+    crowd = met.where(F.col("count") > PAIRED).select("fingerprint").distinct().repartition(tasks, "fingerprint")
     spread = crowd.select("fingerprint", F.explode(_ball(F.col("fingerprint"), 64, max_bits // 2) if max_bits > 1 else F.array("fingerprint")).alias("place"))
     centre = spread.groupBy("place").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    stars = spread.join(centre, "place").select(F.col("fingerprint").alias("a"), "b").where("a <> b")
+    stars = spread.join(centre.hint("merge"), "place").select(F.col("fingerprint").alias("a"), "b").where("a <> b")
     return links.union(stars).distinct()
 
 
@@ -119,9 +122,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     found = stored(fingerprints(docs, shingle), "simhash")
     distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     groups = components(near_links(distinct.select("fingerprint"), max_bits))
-    grouped = stored(distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")), "simhash-groups")
+    grouped = stored(distinct.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")), "simhash-groups")
     named = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    return found.join(grouped.join(named, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = grouped.join(named.hint("merge"), "component").select("fingerprint", "component_id")
+    return found.join(grouped.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

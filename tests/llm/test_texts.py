@@ -113,8 +113,10 @@ def test_near_fingerprints_are_grouped(spark):
             if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4 and root(a) != root(b):
                 top[max(root(a), root(b))] = min(root(a), root(b))
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
-    found = dict(map(tuple, simhash.components(simhash.near_links(frame)).collect()))
+    links = simhash.near_links(frame)
+    found = dict(map(tuple, simhash.components(links).collect()))
     assert {v: found.get(v, v) for v in values} == {v: root(v) for v in values}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
 def test_pieces_are_the_librarys(docs, rows):
