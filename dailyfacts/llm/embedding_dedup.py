@@ -38,21 +38,35 @@ _COMPARED = 1 << 22
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per shard: its vectors, their ids and how often each occurs, and the graph."""
-    held: dict[int, list] = {}
+    """One row per shard: its vectors with their ids and how often each occurs, and the graph. Rows come shard by shard."""
+    now, held = None, []
     for batch in batches:
-        vectors = np.array(batch["embedding"].to_pylist(), np.float64)
         shard = batch["shard"].to_numpy()
+        vectors = batch["embedding"].flatten().to_numpy().reshape(len(shard), -1)
         for k in np.unique(shard):
-            held.setdefault(int(k), []).append((batch["id"].to_numpy()[shard == k], batch["n"].to_numpy()[shard == k], vectors[shard == k]))
-    for k, parts in held.items():
-        ids, many, vectors = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(ids)
-        ids, many, vectors = ids[order], many[order], vectors[order]
-        vectors /= np.abs(vectors).max(1, keepdims=True)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        data = pickle.dumps((ids, many, vectors, SmallWorld(vectors)))
-        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([data], pa.binary())], ["shard", "data"])
+            if held and k != now:
+                yield _packed(now, held)
+                held = []
+            now = k
+            held.append((batch["id"].to_numpy()[shard == k], batch["n"].to_numpy()[shard == k], vectors[shard == k]))
+    if held:
+        yield _packed(now, held)
+
+
+def _packed(shard: int, parts: list) -> pa.RecordBatch:
+    ids, many, vectors = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(ids)
+    ids, many, vectors = ids[order], many[order], vectors[order]
+    graph = SmallWorld(_unit(vectors))
+    graph.vectors = None  # they are sent once, as they were given
+    data = [pa.array([pickle.dumps(x)], pa.binary()) for x in ((ids, many, vectors), graph)]
+    return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *data], ["shard", "vectors", "graph"])
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True).astype(np.float64)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors
 
 
 def _links(queries: np.ndarray, vectors: np.ndarray, graph: SmallWorld, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,13 +77,9 @@ def _links(queries: np.ndarray, vectors: np.ndarray, graph: SmallWorld, threshol
     """
     near = queries.astype(np.float32)
     loose = threshold - 1e-4
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))
-    alike = near[sample] @ graph.vectors.T >= loose
-    linked = (alike.sum(1) > 0) & (alike.sum(1) < WIDEST)
-    truth = np.zeros((linked.sum(), len(vectors) + 1), bool)
-    truth[:, graph.order] = alike[linked]
+    truth = _sampled_links(near, graph, loose)
     beam = BEAM
-    while len(truth) and np.take_along_axis(truth, graph.search(near[sample[linked]], beam)[0], 1).sum() < RECALL * truth.sum():
+    while len(truth[0]) and _found(truth, near, graph, beam) < RECALL * len(truth[0]):
         beam *= 2
         if beam > WIDEST:
             none = np.zeros(0, np.int64)
@@ -77,7 +87,7 @@ def _links(queries: np.ndarray, vectors: np.ndarray, graph: SmallWorld, threshol
     found, left = [], np.arange(len(queries))
     while len(left) and beam <= WIDEST:
         more = []
-        for part in np.array_split(left, len(left) * beam // (_AT_ONCE * BEAM) + 1):
+        for part in _portions(left, beam):
             rows, alike = graph.search(near[part], beam)
             full = (alike[:, -1] >= loose) & (beam < len(vectors))
             keep = (alike >= loose) & ~full[:, None]
@@ -89,6 +99,32 @@ def _links(queries: np.ndarray, vectors: np.ndarray, graph: SmallWorld, threshol
     return *np.concatenate(found, 1), left
 
 
+def _portions(queries: np.ndarray, beam: int) -> list[np.ndarray]:
+    """``queries`` in parts that are searched at a time."""
+    return np.array_split(queries, len(queries) * beam // (_AT_ONCE * BEAM) + 1)
+
+
+def _sampled_links(queries: np.ndarray, graph: SmallWorld, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a sampled query and a vector that near, of queries with fewer than ``WIDEST``; compared block by block."""
+    sample = np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))
+    found = [np.zeros((2, 0), np.int64)]
+    for part in np.array_split(sample, len(sample) * len(graph.vectors) // _COMPARED + 1):
+        alike = queries[part] @ graph.vectors.T >= threshold
+        alike[alike.sum(1) >= WIDEST] = False
+        row, column = np.nonzero(alike)
+        found.append(np.stack([part[row], graph.order[column]]))
+    return tuple(np.concatenate(found, 1))
+
+
+def _found(links: tuple[np.ndarray, np.ndarray], queries: np.ndarray, graph: SmallWorld, beam: int) -> int:
+    """How many of ``links`` a search with this beam finds."""
+    count, (a, b) = 0, links
+    for part in _portions(np.unique(a), beam):
+        rows, own = graph.search(queries[part], beam)[0], np.isin(a, part)
+        count += int((rows[np.searchsorted(part, a[own])] == b[own, None]).any(1).sum())
+    return count
+
+
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """For each linked vector of two shards: how many vectors it's linked with there, and the smallest one it can reach.
 
@@ -96,9 +132,10 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
     and only its number of links and its group are kept.
     """
     for batch in batches:
-        for left, right in zip(batch["data"], batch["other_data"]):
-            ids, many, queries, _ = pickle.loads(left.as_py())
-            other_ids, other_many, vectors, graph = pickle.loads(right.as_py())
+        for left, right, links in zip(batch["vectors"], batch["other_vectors"], batch["other_graph"]):
+            (ids, many, queries), (other_ids, other_many, vectors), graph = (pickle.loads(x.as_buffer()) for x in (left, right, links))
+            queries, vectors = _unit(queries), _unit(vectors)
+            graph.vectors = vectors[graph.order].astype(np.float32)
             own = ids[0] == other_ids[0]
             nodes = ids if own else np.sort(np.r_[ids, other_ids])
             at, other_at = np.searchsorted(nodes, ids), np.searchsorted(nodes, other_ids)
@@ -154,10 +191,10 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, shard: int =
     for size, count in sizes:
         shards = max(math.isqrt(2 * cores), -(-count // shard))
         own = distinct.where(F.size("embedding") == size).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-        graphs = stored(own.repartition(shards, "shard").mapInArrow(_build, "shard int, data binary"), "graphs")
-        others = graphs.select(F.explode(F.sequence("shard", F.lit(shards - 1))).alias("other"), "data")
-        pairs = others.join(graphs.select(F.col("shard").alias("other"), F.col("data").alias("other_data")), "other")
-        found = pairs.select("data", "other_data").mapInArrow(lambda b: _compare(b, threshold), "a long, b long, n long")
+        graphs = stored(own.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_build, "shard int, vectors binary, graph binary"), "graphs")
+        others = graphs.select(F.explode(F.sequence("shard", F.lit(shards - 1))).alias("other"), "vectors")
+        pairs = others.join(graphs.select(F.col("shard").alias("other"), F.col("vectors").alias("other_vectors"), F.col("graph").alias("other_graph")), "other")
+        found = pairs.drop("other").mapInArrow(lambda b: _compare(b, threshold), "a long, b long, n long")
         links = found if links is None else links.union(found)
     if links is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

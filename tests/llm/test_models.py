@@ -1,11 +1,13 @@
 """Operators that learn or search: held-out accuracy, and groups of vectors by brute force."""
 
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from dailyfacts.llm import embedding_dedup, language_id, toxicity
+from dailyfacts.llm.small_worlds import SmallWorld
 from dailyfacts.tables import load
 
 
@@ -53,3 +55,18 @@ def test_vector_groups(spark):
         top = np.where(linked, top, len(top)).min(1)
     assert [found[n].component_id for n in range(len(vectors))] == top.tolist()
     assert all(found[n].n_links == 0 and found[n].component_id == n for n in range(900, 905))
+
+
+def test_looking_up_a_shard_takes_little_more_memory_than_the_shard():
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(3000, 16))
+    vectors[1500:] = vectors[:1500] + random.normal(scale=0.02, size=(1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = SmallWorld(vectors)
+    tracemalloc.start()
+    a, b, left = embedding_dedup._links(vectors, vectors, graph, 0.95)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    exact = np.argwhere(vectors @ vectors.T >= 0.95)
+    assert len(left) == 0 and len(a) >= 0.99 * len(exact)
+    assert peak < 40_000_000
