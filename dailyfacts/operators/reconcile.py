@@ -90,9 +90,10 @@ def unite_slices(
     attrs: Sequence[str] = ATTRIBUTES,
 ) -> DataFrame:
     """The rows of :func:`merge_slices` before they are ranked."""
-    # Exact repeats are dropped before the fill (map-side), which the fill
-    # cannot change: a minimum does not depend on multiplicity.
-    core = slices.select(day, key, measure, *attrs).distinct()
+    # All steps work within one movie's day, so the rows are dealt out once for all of them.
+    # Exact repeats are dropped before the fill, which cannot change it: a
+    # minimum does not depend on multiplicity.
+    core = slices.select(day, key, measure, *attrs).repartition(day, key).distinct()
     return dedupe_rows(fill_within_group(core, [day, key], attrs))
 
 

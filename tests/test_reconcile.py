@@ -1,4 +1,4 @@
-from dailyfacts.operators.reconcile import merge_slices, union_slices, tag_rows
+from dailyfacts.operators.reconcile import merge_slices, tag_rows, union_slices, unite_slices
 from dailyfacts.schemas import SLICES
 
 # Golden days: each tuple is one raw slice row (day, movie, audience, multi, nation).
@@ -57,3 +57,8 @@ def test_union_and_tags(spark):
     assert sorted(u.columns) == sorted(["movieCd", "audiCnt", "dt", "multiMovieYn", "repNationCd"])
     assert dict(u.dtypes)["repNationCd"] == "string"
     assert u.count() == 2
+
+
+def test_slices_are_shuffled_once(spark):
+    plan = unite_slices(raw_frame(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
