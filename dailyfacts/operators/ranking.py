@@ -76,7 +76,7 @@ def _bucketed(values: DataFrame, cuts: DataFrame, by: Sequence[str], measure: st
 
 def _with_group_keys(df: DataFrame, by: Sequence[str], measure: str, ranks: DataFrame, rank_cols: Sequence[str]) -> DataFrame:
     """Left-join ``ranks`` (one row per group and value) back onto the rows, null-safe on the group."""
-    keys = list(by) + [measure]
+    keys = [measure, *by]  # the measure first: it tells most rows apart, and numbers sort faster than texts
     renamed = ranks.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *rank_cols)
     cond = [df[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(keys)]
     return df.join(renamed, on=cond, how="left").drop(*[f"_k{i}" for i in range(len(keys))])

@@ -18,6 +18,8 @@ from dailyfacts.operators.ranking import rank_within
 from dailyfacts.schemas import ATTRIBUTES
 
 SLICE_COLUMNS = ("rnum", "rank", "rankInten", "salesShare")
+#: A task sorts at most about so many rows at once, however many there are in all.
+ROWS_PER_TASK = 500_000
 
 
 def select_attributes(df: DataFrame, key: str = "movieCd", attrs: Sequence[str] = ATTRIBUTES, day: str | None = None) -> DataFrame:
@@ -55,7 +57,8 @@ def fill_within_group(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -
     Non-null values stay. A group's rows are the slices of one movie on one
     day, so the window is bounded by the number of slices and copies.
     """
-    w = Window.partitionBy(*keys)
+    # Numbers sort faster than texts, so the rows are sorted by the keys' hash first.
+    w = Window.partitionBy(F.xxhash64(*keys), *keys)
     return df.withColumns({c: F.coalesce(F.col(c), F.min(c).over(w)) for c in cols})
 
 
@@ -64,12 +67,19 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` out to, so that what one task holds does not grow with them. This counts them."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-rows.count() // ROWS_PER_TASK))
+
+
 def merge_slices(
     slices: DataFrame,
     day: str = "dt",
     key: str = "movieCd",
     measure: str = "audiCnt",
     attrs: Sequence[str] = ATTRIBUTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One ranking per day from overlapping slices.
 
@@ -77,9 +87,10 @@ def merge_slices(
     the movie's rows that day; rows then equal in day, movie, audience and
     attributes become one (a movie whose slices report different audiences
     keeps one row per audience); each day is ranked by audience, descending,
-    with truncated average ties, into both ``rank`` and ``rnum``.
+    with truncated average ties, into both ``rank`` and ``rnum``. ``tasks``
+    is for :func:`unite_slices`.
     """
-    return rank_days(unite_slices(slices, day, key, measure, attrs), day, key, measure, attrs)
+    return rank_days(unite_slices(slices, day, key, measure, attrs, tasks), day, key, measure, attrs)
 
 
 def unite_slices(
@@ -88,13 +99,16 @@ def unite_slices(
     key: str = "movieCd",
     measure: str = "audiCnt",
     attrs: Sequence[str] = ATTRIBUTES,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The rows of :func:`merge_slices` before they are ranked."""
+    """The rows of :func:`merge_slices` before they are ranked.
+
+    With many slices, :func:`tasks_for` says how many ``tasks`` keep each one's memory small.
+    """
     # All steps work within one movie's day, so the rows are dealt out once for all of them.
-    # Exact repeats are dropped before the fill, which cannot change it: a
-    # minimum does not depend on multiplicity.
-    core = slices.select(day, key, measure, *attrs).repartition(day, key).distinct()
-    return dedupe_rows(fill_within_group(core, [day, key], attrs))
+    core = slices.select(day, key, measure, *attrs)
+    dealt = core.repartition(tasks, day, key) if tasks else core.repartition(day, key)
+    return dedupe_rows(fill_within_group(dealt, [day, key], attrs))
 
 
 def rank_days(

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from dailyfacts import schemas
 from dailyfacts.operators import dimension as dim_ops
 from dailyfacts.operators.ledger import due_days
-from dailyfacts.operators.reconcile import rank_days, unite_slices
+from dailyfacts.operators.reconcile import rank_days, tasks_for, unite_slices
 from dailyfacts.session import new_run_dir
 from dailyfacts.sources import api, storage
 from dailyfacts.sources import responses as resp
@@ -145,12 +145,13 @@ def fetch_days(spark: SparkSession, plan: DataFrame, transport: api.Transport, l
 def merge_days(spark: SparkSession, raw: DataFrame, layout: Layout, days: Iterable[str]) -> list[str]:
     """Merge the named days of ``raw`` into one ranking each and replace them in the merged dataset.
 
-    A day named but holding no raw rows is cleared. The raw rows are read once.
+    A day named but holding no raw rows is cleared. The raw rows are counted, then read once.
     """
     days = sorted(set(days))
     ledger = storage.Ledger(spark, layout.ledger)
     ledger.start("merged", days)
-    united = unite_slices(raw.where(F.col("dt").isin(days)))
+    raw = raw.where(F.col("dt").isin(days))
+    united = unite_slices(raw, tasks=tasks_for(raw))
     folder = new_run_dir(spark, "united-slices")
     united.write.parquet(folder)
     merged = rank_days(spark.read.schema(united.schema).parquet(folder))

@@ -1,4 +1,5 @@
-from dailyfacts.operators.reconcile import merge_slices, tag_rows, union_slices, unite_slices
+from dailyfacts.operators import reconcile
+from dailyfacts.operators.reconcile import merge_slices, tag_rows, tasks_for, union_slices, unite_slices
 from dailyfacts.schemas import SLICES
 
 # Golden days: each tuple is one raw slice row (day, movie, audience, multi, nation).
@@ -62,3 +63,12 @@ def test_union_and_tags(spark):
 def test_slices_are_shuffled_once(spark):
     plan = unite_slices(raw_frame(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_tasks_follow_the_rows(spark, monkeypatch):
+    raw = raw_frame(spark)
+    monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 1)
+    assert tasks_for(raw) == len(RAW)
+    united = unite_slices(raw, tasks=tasks_for(raw))
+    assert united.rdd.getNumPartitions() == len(RAW)
+    assert sorted(united.collect(), key=str) == sorted(unite_slices(raw).collect(), key=str)
