@@ -17,7 +17,7 @@ from dailyfacts.functions import timekeys
 from dailyfacts.operators import dimension as dim_ops
 from dailyfacts.operators import ledger as ledger_ops
 from dailyfacts.operators import reports
-from dailyfacts.operators.reconcile import merge_slices
+from dailyfacts.operators.reconcile import merge_slices, tasks_for
 from dailyfacts.plans import corrections, hourly_totals, pipelines
 from dailyfacts.plans.pipelines import Layout
 from dailyfacts.sources import hourly, responses, storage
@@ -354,4 +354,5 @@ def weekly_ranking_with_titles(spark: SparkSession, root: str) -> DataFrame:
     """Weekly ranking for readers, with each movie's current title from the fetch log."""
     attempts = responses.validate_attempts(tables.load(spark, root, "boxoffice_responses"), fields=("movieCd", "movieNm"))
     named = responses.chosen_attempts(attempts).select("dt", "fetch_id", F.explode("records").alias("r"))
-    return reports.weekly_ranking(merge_slices(_slices(spark, root)), named.select("dt", "fetch_id", "r.movieCd", "r.movieNm"))
+    slices = _slices(spark, root)
+    return reports.weekly_ranking(merge_slices(slices, tasks=tasks_for(slices)), named.select("dt", "fetch_id", "r.movieCd", "r.movieNm"))

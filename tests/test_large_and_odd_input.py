@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 
 from dailyfacts.operators import reports
-from dailyfacts.plans import pipelines
+from dailyfacts.plans import jobs, pipelines
 from dailyfacts.sources import hourly, responses, storage
 
 
@@ -68,3 +68,8 @@ def test_weekly_ranking(spark):
     )
     rows = sorted((str(r.week_start), r.movieCd, r.movieNm, r.audience, r.days, r.rank) for r in found.collect())
     assert rows == [("2024-01-01", "1", "New", 10, 2, 1), ("2024-01-01", "2", None, 10, 1, 1), ("2024-01-01", "3", None, None, 1, None), ("2024-01-08", "1", "New", 1, 1, 1)]
+
+
+def test_weekly_ranking_keeps_what_one_task_sorts_small(spark, tables_root, capsys):
+    jobs.weekly_ranking_with_titles(spark, tables_root).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
