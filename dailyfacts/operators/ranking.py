@@ -82,6 +82,27 @@ def _with_group_keys(df: DataFrame, by: Sequence[str], measure: str, ranks: Data
     return df.join(renamed, on=cond, how="left").drop(*[f"_k{i}" for i in range(len(keys))])
 
 
+def deal_in_order(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal ``rows`` out to ``tasks`` tasks in order of ``keys``, with equal keys in one task.
+
+    Steps that group by the keys, and a writer that parts rows by the first
+    one, then take the rows as they lie, with no other shuffle.
+    """
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(tasks, *keys)
+    return rows.repartitionByRange(*keys)  # with no number, adaptive execution unites small tasks, so small groups get few files
+
+
+def _ranked_in_order(
+    df: DataFrame, by: Sequence[str], measure: str, ranks: DataFrame, rank_cols: Sequence[str], tasks: int
+) -> DataFrame:
+    """Bring ``ranks`` to the rows by dealing both out together, in order of group and value. Only ties have to share a task."""
+    both = df.withColumn("_is_row", F.lit(True)).unionByName(ranks.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    ties = Window.partitionBy(*by, measure)
+    dealt = deal_in_order(both, tasks, *by, measure)
+    return dealt.withColumns({c: F.max(c).over(ties) for c in rank_cols}).where("_is_row").drop("_is_row")
+
+
 def rank_within(
     df: DataFrame,
     by: Sequence[str],
@@ -90,12 +111,15 @@ def rank_within(
     names: Sequence[str] | None = None,
     bucket_bits: int = 6,
     accuracy: int = 10000,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add exact descending ranks of ``measure`` within groups ``by``.
 
     ``methods`` picks the tie rule of each added column (see the module doc);
     ``names`` are the column names, by default ``rank_<method>``. Ranks are
     exact for any ``bucket_bits``; it only sets how finely a group is split.
+    With ``tasks`` the ranked rows are dealt out to so many tasks in order of
+    group and value, so a caller can write them by group as they are.
     """
     by = list(by)
     names = list(names) if names is not None else [f"rank_{m}" for m in methods]
@@ -135,6 +159,8 @@ def rank_within(
         "dense": (F.lit(1) + F.col("_off_d") + F.col("_in_d")).cast("long"),
     }
     ranks = positioned.select(*by, measure, *[exprs[m].alias(n) for m, n in zip(methods, names)])
+    if tasks:
+        return _ranked_in_order(df, by, measure, ranks, names, tasks)
     return _with_group_keys(df, by, measure, ranks, names)
 
 

@@ -117,7 +117,11 @@ def rank_days(
     key: str = "movieCd",
     measure: str = "audiCnt",
     attrs: Sequence[str] = ATTRIBUTES,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Rank each day's united rows. They are read twice, so a caller with much to unite stores them first."""
-    ranked = rank_within(rows, [day], measure, methods=("average",), names=("rank",))
+    """Rank each day's united rows. They are read twice, so a caller with much to unite stores them first.
+
+    With ``tasks`` the rows come in order of their days, dealt out to so many tasks.
+    """
+    ranked = rank_within(rows, [day], measure, methods=("average",), names=("rank",), tasks=tasks)
     return ranked.withColumn("rnum", F.col("rank")).select(day, key, measure, *attrs, "rnum", "rank")

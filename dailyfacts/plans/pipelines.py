@@ -154,8 +154,9 @@ def merge_days(spark: SparkSession, raw: DataFrame, layout: Layout, days: Iterab
     united = unite_slices(raw, tasks=tasks_for(raw))
     folder = new_run_dir(spark, "united-slices")
     united.write.parquet(folder)
-    merged = rank_days(spark.read.schema(united.schema).parquet(folder))
-    ledger.done("merged", storage.replace_partitions(spark, merged, layout.merged, ["dt"], days))
+    united = spark.read.schema(united.schema).parquet(folder)
+    merged = rank_days(united, tasks=tasks_for(united))
+    ledger.done("merged", storage.replace_partitions(spark, merged, layout.merged, ["dt"], days, in_order=True))
     return days
 
 

@@ -130,6 +130,7 @@ def replace_partitions(
     days: Iterable[str],
     day_col: str = "dt",
     max_parallel_days: int = 8,
+    in_order: bool = False,
 ) -> dict[str, int]:
     """Replace every partition of the named ``days`` with the rows of ``df``.
 
@@ -138,8 +139,9 @@ def replace_partitions(
     from before afterwards (it became empty, or rows moved to other
     attribute values) is then overwritten as a whole directory, a few days at a
     time. Their rows are worked out once, for all of them, and kept in the
-    shared work folder. Days not named are not touched. Returns the rows now
-    stored per named day, counted from the written files' footers.
+    shared work folder. Days not named are not touched. Rows that already lie
+    ``in_order`` of their days are written from the tasks that hold them. Returns
+    the rows now stored per named day, counted from the written files' footers.
     """
     days = sorted(set(days))
     partitions = list(partitions)
@@ -150,9 +152,9 @@ def replace_partitions(
     day_dir = {d: f"{day_col}={_escape(d)}" for d in days}
     before = _day_files(spark, base, day_dir)
 
+    named = df.where(F.col(day_col).isin(days))
     (
-        df.where(F.col(day_col).isin(days))
-        .hint("rebalance", *partitions)
+        (named if in_order else named.hint("rebalance", *partitions))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)

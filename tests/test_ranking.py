@@ -2,6 +2,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dailyfacts.operators.ranking import approx_rank, rank_within
@@ -91,3 +92,15 @@ def test_ranks_do_not_depend_on_partitioning(spark):
     a = sorted(rank_within(df.repartition(1), ["g"], "v").select("id", "rank_average").collect())
     b = sorted(rank_within(df.repartition(13), ["g"], "v").select("id", "rank_average").collect())
     assert a == b
+
+
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_ranks_of_rows_dealt_out_in_order(spark, tasks):
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, *range(30)]), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v long, id int")
+    dealt = rank_within(df, ["g"], "v", methods=("average", "min"), tasks=tasks)
+    assert dealt.orderBy("id").collect() == rank_within(df, ["g"], "v", methods=("average", "min")).orderBy("id").collect()
+    held = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.min(F.struct("g", "v")).alias("first"), F.max(F.struct("g", "v")).alias("last"))
+    bounds = held.select("first", "last", F.lead("first").over(Window.orderBy("task")).alias("next"))
+    assert bounds.where("last >= next").count() == 0
