@@ -53,6 +53,7 @@ def upsert_dimension(
     key: str = "movieCd",
     attrs: Sequence[str] = ATTRIBUTES,
     day: str = "dt",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fold fact rows into a prior dimension.
 
@@ -60,10 +61,14 @@ def upsert_dimension(
     attribute takes the earliest candidate. With no prior dimension this is
     :func:`build_dimension`. One aggregation over the union of candidates, so
     the prior rows and the facts are shuffled once, pre-aggregated map-side.
+    Aggregating sorts the rows, and a movie has few rows in any one file, so with
+    many rows it is better to deal them out to so many ``tasks`` first.
     """
     cands = fact_candidates(facts, key, attrs, day)
     if prior is not None:
         cands = prior_candidates(prior, key, attrs).unionByName(cands)
+    if tasks:
+        cands = cands.repartition(tasks, key)
     return _from_candidates(cands, key, attrs)
 
 

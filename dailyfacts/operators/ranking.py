@@ -18,7 +18,8 @@ sketches, so a hot group is summarised map-side). Prefix sums over the buckets
 (at most ``2 * buckets`` rows per group) plus prefix sums inside one bucket
 (about ``1 / buckets`` of a group's distinct values) give the exact position of
 every value. Only bounded windows remain, and the value counts join back to
-the rows on (group, value).
+the rows on (group, value). Groups known to be small can be sorted whole
+instead, with :func:`rank_whole_groups`.
 
 :func:`approx_rank` skips the inner sort: it buckets rows at row-weighted
 quantiles and gives every row of a bucket the bucket's middle position, which
@@ -88,7 +89,7 @@ def deal_in_order(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     Steps that group by the keys, and a writer that parts rows by the first
     one, then take the rows as they lie, with no other shuffle.
     """
-    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartitionByRange(tasks, *keys)
     return rows.repartitionByRange(*keys)  # with no number, adaptive execution unites small tasks, so small groups get few files
 
@@ -103,6 +104,17 @@ def _ranked_in_order(
     return dealt.withColumns({c: F.max(c).over(ties) for c in rank_cols}).where("_is_row").drop("_is_row")
 
 
+def rank_whole_groups(df: DataFrame, by: str, measure: str, name: str, tasks: int) -> DataFrame:
+    """Add the truncated average rank by sorting each group in one task, which is the fastest way for groups that fit one.
+
+    The rows come in order of their groups, dealt out to so many ``tasks``.
+    """
+    group = Window.partitionBy(by).orderBy(F.col(measure).desc_nulls_last())
+    to_here = F.count(measure).over(group.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    average = F.floor((F.rank().over(group) + to_here) / 2).cast("long")
+    return deal_in_order(df, tasks, by).withColumn(name, F.when(F.col(measure).isNotNull(), average))
+
+
 def rank_within(
     df: DataFrame,
     by: Sequence[str],

@@ -14,12 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailyfacts.operators.ranking import rank_within
+from dailyfacts.operators.ranking import rank_whole_groups, rank_within
 from dailyfacts.schemas import ATTRIBUTES
 
 SLICE_COLUMNS = ("rnum", "rank", "rankInten", "salesShare")
 #: A task sorts at most about so many rows at once, however many there are in all.
 ROWS_PER_TASK = 500_000
+#: A day of at most so many merged rows is ranked by sorting it in one task.
+ROWS_OF_WHOLE_DAY = 1_000_000
 
 
 def select_attributes(df: DataFrame, key: str = "movieCd", attrs: Sequence[str] = ATTRIBUTES, day: str | None = None) -> DataFrame:
@@ -73,6 +75,11 @@ def tasks_for(rows: DataFrame) -> int:
     return max(least, -(-rows.count() // ROWS_PER_TASK))
 
 
+def tasks_of(count: int) -> int:
+    """How many tasks so many rows fill."""
+    return max(1, -(-count // ROWS_PER_TASK))
+
+
 def merge_slices(
     slices: DataFrame,
     day: str = "dt",
@@ -117,11 +124,20 @@ def rank_days(
     key: str = "movieCd",
     measure: str = "audiCnt",
     attrs: Sequence[str] = ATTRIBUTES,
-    tasks: int | None = None,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Rank each day's united rows. They are read twice, so a caller with much to unite stores them first.
+    """Rank each day's united rows. They are read more than once, so a caller with much to unite stores them first.
 
-    With ``tasks`` the rows come in order of their days, dealt out to so many tasks.
+    With ``sizes``, the number of rows of every day, the rows come in order of
+    their days, and only days too large for one task are ranked in parts.
     """
-    ranked = rank_within(rows, [day], measure, methods=("average",), names=("rank",), tasks=tasks)
+    if sizes is None:
+        ranked = rank_within(rows, [day], measure, names=("rank",))
+    else:
+        large = {d: n for d, n in sizes.items() if n > ROWS_OF_WHOLE_DAY}
+        in_parts = F.col(day).isin(list(large))
+        rest = sum(sizes.values()) - sum(large.values())
+        ranked = rank_whole_groups(rows.where(~in_parts) if large else rows, day, measure, "rank", tasks_of(rest))
+        if large:
+            ranked = ranked.unionByName(rank_within(rows.where(in_parts), [day], measure, names=("rank",), tasks=tasks_of(sum(large.values()))))
     return ranked.withColumn("rnum", F.col("rank")).select(day, key, measure, *attrs, "rnum", "rank")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from dailyfacts import schemas
 from dailyfacts.operators import dimension as dim_ops
 from dailyfacts.operators.ledger import due_days
-from dailyfacts.operators.reconcile import rank_days, tasks_for, unite_slices
+from dailyfacts.operators.reconcile import rank_days, tasks_for, tasks_of, unite_slices
 from dailyfacts.session import new_run_dir
 from dailyfacts.sources import api, storage
 from dailyfacts.sources import responses as resp
@@ -93,6 +93,11 @@ def days_of(df: DataFrame, day_col: str = "dt") -> list[str]:
     return sorted(r[0] for r in df.select(day_col).distinct().collect())
 
 
+def rows_by_day(df: DataFrame, day_col: str = "dt") -> dict[str, int]:
+    """How many rows each day of ``df`` has."""
+    return {r[0]: r[1] for r in df.groupBy(day_col).count().collect()}
+
+
 # -- ingest ----------------------------------------------------------------
 
 ATTEMPT_COLUMNS = ["fetch_id", "dt", "params", "slice", "page", "requested_at", "status", "valid", "reason", "records"]
@@ -155,7 +160,7 @@ def merge_days(spark: SparkSession, raw: DataFrame, layout: Layout, days: Iterab
     folder = new_run_dir(spark, "united-slices")
     united.write.parquet(folder)
     united = spark.read.schema(united.schema).parquet(folder)
-    merged = rank_days(united, tasks=tasks_for(united))
+    merged = rank_days(united, sizes=rows_by_day(united))
     ledger.done("merged", storage.replace_partitions(spark, merged, layout.merged, ["dt"], days, in_order=True))
     return days
 
@@ -182,9 +187,17 @@ def current_dimension(spark: SparkSession, layout: Layout, prior: DataFrame | No
     return prior
 
 
-def update_dimension(spark: SparkSession, layout: Layout, merged: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """Fold merged rows into the current dimension and store the result as a new version."""
-    folded = dim_ops.upsert_dimension(current_dimension(spark, layout, prior), merged)
+def update_dimension(spark: SparkSession, layout: Layout, merged: DataFrame, prior: DataFrame | None, stored: bool = False) -> DataFrame:
+    """Fold merged rows into the current dimension and store the result as a new version.
+
+    With ``stored`` rows, which are quick to count, no task has to sort more the more there are.
+    """
+    current = current_dimension(spark, layout, prior)
+    tasks = None
+    if stored:
+        needed = tasks_of(merged.count() + (current.count() if current is not None else 0))
+        tasks = needed if needed > spark.sparkContext.defaultParallelism else None
+    folded = dim_ops.upsert_dimension(current, merged, tasks=tasks)
     path = storage.write_snapshot(spark, folded, layout.dimension)
     return spark.read.schema(schemas.DIMENSION).parquet(path)
 
@@ -234,7 +247,7 @@ def refresh_and_enrich(
     days = ready_to_enrich(spark, layout) if days is None else sorted(set(days))
     if not days:
         return []
-    dim = update_dimension(spark, layout, read_merged(spark, layout, days), prior)
+    dim = update_dimension(spark, layout, read_merged(spark, layout, days), prior, stored=True)
     redo = sorted(set(days) | set(days_reached(spark, layout, dim, days)))
     return publish_enriched(spark, layout, read_merged(spark, layout, redo), dim, redo)
 

@@ -119,7 +119,7 @@ def stream_dimension(
     stream = spark.readStream.schema(schemas.MERGED).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        pipelines.update_dimension(spark, layout, df, prior)
+        pipelines.update_dimension(spark, layout, df, prior, stored=True)
 
     _drain(stream, batch, checkpoint)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dailyfacts.operators.ranking import approx_rank, rank_within
+from dailyfacts.operators.ranking import approx_rank, rank_whole_groups, rank_within
 
 
 def brute_force(rows, by_key=0, value=1):
@@ -104,3 +104,22 @@ def test_ranks_of_rows_dealt_out_in_order(spark, tasks):
     held = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.min(F.struct("g", "v")).alias("first"), F.max(F.struct("g", "v")).alias("last"))
     bounds = held.select("first", "last", F.lead("first").over(Window.orderBy("task")).alias("next"))
     assert bounds.where("last >= next").count() == 0
+
+
+def test_whole_groups_are_ranked_alike(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice(["a", "b"]), rng.choice([None, *range(30)]), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v long, id int")
+    found = rank_whole_groups(df, "g", "v", "rank_average", tasks=20)
+    assert found.orderBy("id").collect() == rank_within(df, ["g"], "v").orderBy("id").collect()
+
+
+def test_many_rows_keep_their_tasks_in_a_session_with_many_partitions(spark):
+    df = spark.range(2000).selectExpr("'a' AS g", "id AS v")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        dealt = rank_within(df, ["g"], "v", tasks=20)
+        assert dealt.select(F.spark_partition_id()).distinct().count() == 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -1,5 +1,5 @@
 from dailyfacts.operators import reconcile
-from dailyfacts.operators.reconcile import merge_slices, tag_rows, tasks_for, union_slices, unite_slices
+from dailyfacts.operators.reconcile import merge_slices, rank_days, tag_rows, tasks_for, union_slices, unite_slices
 from dailyfacts.schemas import SLICES
 
 # Golden days: each tuple is one raw slice row (day, movie, audience, multi, nation).
@@ -72,3 +72,11 @@ def test_tasks_follow_the_rows(spark, monkeypatch):
     united = unite_slices(raw, tasks=tasks_for(raw))
     assert united.rdd.getNumPartitions() == len(RAW)
     assert sorted(united.collect(), key=str) == sorted(unite_slices(raw).collect(), key=str)
+
+
+def test_days_ranked_whole_and_in_parts_alike(spark, monkeypatch):
+    rows = [(f"2024010{i % 3 + 1}", str(i), i % 7, None, "K") for i in range(60)] + [("20240101", "x", None, "N", None)]
+    df = spark.createDataFrame(rows, "dt string, movieCd string, audiCnt long, multiMovieYn string, repNationCd string")
+    monkeypatch.setattr(reconcile, "ROWS_OF_WHOLE_DAY", 20)
+    found = rank_days(df, sizes={"20240101": 21, "20240102": 20, "20240103": 20})
+    assert found.orderBy("movieCd").collect() == rank_days(df).orderBy("movieCd").collect()
