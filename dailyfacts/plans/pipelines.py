@@ -206,11 +206,23 @@ def publish_enriched(spark: SparkSession, layout: Layout, merged: DataFrame, dim
     """Enrich the named merged days as of each day and replace them, partitioned by day and both attributes."""
     ledger = storage.Ledger(spark, layout.ledger)
     ledger.start("enriched", days)
-    enriched = dim_ops.enrich_as_of(merged.where(F.col("dt").isin(list(days))), dim).withColumn("attributes", F.struct(*schemas.ATTRIBUTES))
-    ledger.done("enriched", storage.replace_partitions(spark, enriched, layout.enriched, ENRICHED_PARTITIONS, days))
+    merged = merged.where(F.col("dt").isin(list(days)))
+    enriched = dim_ops.enrich_as_of(merged, dim).withColumn("attributes", F.struct(*schemas.ATTRIBUTES))
+    sizes = rows_by_day(merged)
+    tasks = tasks_of(sum(sizes.values()))
+    dealt = tasks > spark.sparkContext.defaultParallelism
+    if dealt:
+        enriched = _dealt_by_folder(enriched, sizes, tasks)
+    ledger.done("enriched", storage.replace_partitions(spark, enriched, layout.enriched, ENRICHED_PARTITIONS, days, in_order=dealt))
     return list(days)
 
 
+def _dealt_by_folder(enriched: DataFrame, sizes: dict[str, int], tasks: int) -> DataFrame:
+    """Deal rows out by the folder they are written to, those of a day of many tasks' size by movie too."""
+    parts = [F.when(F.col("dt") == d, F.pmod(F.xxhash64("movieCd"), F.lit(tasks_of(n)))) for d, n in sizes.items() if tasks_of(n) > 1]
+    return enriched.repartition(tasks, *ENRICHED_PARTITIONS, *([F.coalesce(*parts)] if parts else []))
+
+
 def days_reached(spark: SparkSession, layout: Layout, dim: DataFrame, days: Sequence[str]) -> list[str]:
     """Enriched days after the first of ``days`` with a gap that a value first known on one of ``days`` can fill.
 

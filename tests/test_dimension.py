@@ -1,8 +1,11 @@
 from pyspark.sql import functions as F
 
 from dailyfacts.operators import dimension as dim
+from dailyfacts.operators import reconcile
 from dailyfacts.operators.reconcile import merge_slices
+from dailyfacts.plans import pipelines
 from dailyfacts.schemas import DIMENSION
+from dailyfacts.sources import storage
 from test_reconcile import raw_frame
 
 GOLDEN_DIMENSION = {
@@ -97,3 +100,18 @@ def test_create_append_and_repeat_the_second_dimension(spark, scratch):
     assert stored("20240102") == [("1", "Y", "20240102", None, None)]
     both = [("1", "N", "20240101", "K", "20240101"), ("2", None, None, None, None)]
     assert stored("20240101") == both == stored("20240101") == stored("20240102")
+
+
+def test_days_of_many_tasks_are_published_alike(spark, scratch, monkeypatch):
+    rows = [(f"2024010{i % 4 + 1}", str(i % 11), i, None if i % 3 else "N", None if i % 5 else "K") for i in range(80)]
+    slices = spark.createDataFrame(rows, "dt string, movieCd string, audiCnt long, multiMovieYn string, repNationCd string")
+    found = []
+    for name, most in (("few", 500_000), ("many", 5)):
+        monkeypatch.setattr(reconcile, "ROWS_PER_TASK", most)
+        layout = pipelines.Layout(f"{scratch}/{name}")
+        pipelines.merge_days(spark, slices, layout, pipelines.days_of(slices))
+        pipelines.refresh_and_enrich(spark, layout, None)
+        found.append(sorted(map(str, pipelines.read_enriched(spark, layout).collect())))
+    assert found[0] == found[1] and len(found[0]) == 80
+    files = storage.data_files(spark, f"{layout.enriched}/dt=20240101")
+    assert len(files) > len({f.rsplit("/", 1)[0] for f in files})  # a folder of many rows is written by several tasks
