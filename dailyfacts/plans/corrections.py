@@ -82,7 +82,9 @@ def changes(before: DataFrame, now: DataFrame) -> DataFrame:
 
 def land(spark: SparkSession, layout: Layout, landings: DataFrame) -> None:
     """Store each slice's newest landing in place of the stored one, unless that is newer still."""
-    rows = with_slice(landings)
+    folder = new_run_dir(spark, "landed-rows")  # read several times, so worked out once
+    with_slice(landings).select(*LANDED.fieldNames()).write.parquet(folder)
+    rows = spark.read.schema(LANDED).parquet(folder)
     newest = rows.groupBy("dt", "slice").agg(F.max("landed_at").alias("landed_at"))
     days = pipelines.days_of(newest)
     stored = storage.read_days(spark, layout.slices, LANDED, days).groupBy("dt", "slice").agg(F.max("landed_at").alias("current"))
@@ -108,7 +110,8 @@ def support(rows: DataFrame) -> DataFrame:
 
 def _refolded(spark: SparkSession, layout: Layout, prior: DataFrame | None) -> DataFrame:
     """The dimension that ``prior`` and all rows landed now give, written once."""
-    known = dim_ops.upsert_dimension(prior, storage.read_dataset(spark, layout.support, SUPPORT))
+    supported = storage.read_dataset(spark, layout.support, SUPPORT)
+    known = dim_ops.upsert_dimension(prior, supported, tasks=pipelines.tasks_to_fold(prior, supported))
     folder = new_run_dir(spark, "dimension")
     known.write.parquet(folder)
     return spark.read.schema(schemas.DIMENSION).parquet(folder)

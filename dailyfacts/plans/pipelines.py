@@ -187,17 +187,19 @@ def current_dimension(spark: SparkSession, layout: Layout, prior: DataFrame | No
     return prior
 
 
+def tasks_to_fold(prior: DataFrame | None, facts: DataFrame) -> int | None:
+    """How many tasks to deal stored rows out to before folding them, if they are many."""
+    needed = tasks_of(facts.count() + (prior.count() if prior is not None else 0))
+    return needed if needed > facts.sparkSession.sparkContext.defaultParallelism else None
+
+
 def update_dimension(spark: SparkSession, layout: Layout, merged: DataFrame, prior: DataFrame | None, stored: bool = False) -> DataFrame:
     """Fold merged rows into the current dimension and store the result as a new version.
 
     With ``stored`` rows, which are quick to count, no task has to sort more the more there are.
     """
     current = current_dimension(spark, layout, prior)
-    tasks = None
-    if stored:
-        needed = tasks_of(merged.count() + (current.count() if current is not None else 0))
-        tasks = needed if needed > spark.sparkContext.defaultParallelism else None
-    folded = dim_ops.upsert_dimension(current, merged, tasks=tasks)
+    folded = dim_ops.upsert_dimension(current, merged, tasks=tasks_to_fold(current, merged) if stored else None)
     path = storage.write_snapshot(spark, folded, layout.dimension)
     return spark.read.schema(schemas.DIMENSION).parquet(path)
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dailyfacts import schemas
 from dailyfacts.plans import corrections, pipelines
@@ -89,3 +90,18 @@ def test_an_empty_attribute_stays_empty(spark, scratch):
     layout = pipelines.Layout(scratch)
     corrections.apply_landings(spark, layout, slices(spark, [("20240101", "1", 9, "", None, EARLY), ("20240101", "2", 8, None, None, EARLY)]), None)
     assert published(spark, layout) == [("20240101", "1", 9, ""), ("20240101", "2", 8, None)]
+
+
+def test_landings_are_worked_out_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(at):
+        seen.add(1)
+        return at
+
+    counting = F.udf(counted, "timestamp").asNondeterministic()
+    landings = slices(spark, FIRST).withColumn("landed_at", counting("landed_at"))
+    layout = pipelines.Layout(scratch)
+    corrections.land(spark, layout, landings)
+    assert seen.value == len(FIRST)
+    assert storage.read_dataset(spark, layout.slices, corrections.LANDED).count() == len(FIRST)
